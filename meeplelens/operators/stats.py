@@ -65,3 +65,50 @@ def mean_finite(c: Column) -> Column:
 
 def count_finite(c: Column) -> Column:
     return F.count(F.when(~F.isnan(c), c))
+
+
+def exact_quantiles(df: DataFrame, col: str, ps: list[float]) -> DataFrame:
+    """Nearest-rank quantiles: per p the smallest v with at least ceil(p * n) values <= v.
+
+    Distinct values are counted, laid out in global order across partitions
+    and given cumulative positions (no single task sorts everything); the
+    answer for p is the value whose position range holds ceil(p * n).
+    Columns: p, value, n.  No rows when there are no values.
+    """
+    from meeplelens.operators.ordered import with_positions
+
+    vals = df.select(F.col(col).alias("value")).where(
+        F.col("value").isNotNull() & ~F.isnan(F.col("value"))
+    )
+    counts = vals.groupBy("value").agg(F.count(F.lit(1)).alias("c"))
+    total = counts.agg(F.sum("c").alias("n"))
+    pos = attach_row(with_positions(counts, [], ["value"], weight="c"), total)
+    wanted = F.array(*[F.lit(p).cast("decimal(12,6)") for p in ps])
+    def k(p):
+        return F.ceil(p * F.col("n"))
+
+    hits = pos.select(
+        "value", "n",
+        F.explode(F.filter(wanted, lambda p: (k(p) >= F.col("first_pos")) & (k(p) <= F.col("last_pos")))).alias("p"),
+    )
+    return hits.select(F.col("p").cast("double").alias("p"), "value", "n")
+
+
+def average_ranks(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Ascending rank positions of ``col`` with ties given the mean of their positions.
+
+    Returns one row per distinct value: (``col``, ``out``).
+    """
+    from meeplelens.operators.ordered import with_positions
+
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("c"))
+    pos = with_positions(counts, [], [col], weight="c")
+    return pos.select(col, ((F.col("first_pos") + F.col("last_pos")) / 2.0).alias(out))
+
+
+def spearman(df: DataFrame, x: str, y: str) -> DataFrame:
+    """Spearman's rho of ``x`` and ``y`` over rows where both are present; columns rho, n."""
+    pairs = df.select(x, y).where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    ranked = pairs.join(average_ranks(pairs, x, "_rx"), x).join(average_ranks(pairs, y, "_ry"), y)
+    rho, n = pearson(F.col("_rx"), F.col("_ry"))
+    return ranked.agg(rho.alias("rho"), n.alias("n"))
