@@ -37,7 +37,8 @@ def parse_price(price) -> Column:
     and '34.90' give the same value.
     """
     t = F.trim(_col(price))
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+    v = t.try_cast("double")
+    return F.when(t.rlike(DECIMAL_TEXT) & (F.abs(v) != F.lit(float("inf"))), v)
 
 
 def is_finite(c) -> Column:

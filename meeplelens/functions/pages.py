@@ -64,8 +64,13 @@ def body_reason(body="body") -> Column:
     )
 
 
-def with_body_reason(pages: DataFrame, body: str = "body", out: str = "reason") -> DataFrame:
-    """Add the body check as a column; the parse runs once per row."""
+def with_body_reason(pages: DataFrame, body: str = "body", out: str = "reason",
+                     games_count: str | None = None) -> DataFrame:
+    """Add the body check as a column; the parse runs once per row.
+
+    With ``games_count`` set, also add the length of the games array (null
+    for bodies that are not well formed).
+    """
     wrapped = "_wrapped_doc"
     parsed = pages.withColumn(wrapped, _wrapped(F.col(body)))
     values = F.try_variant_get(F.col(wrapped), "$", "array<variant>")
@@ -77,7 +82,10 @@ def with_body_reason(pages: DataFrame, body: str = "body", out: str = "reason")
         .when(games.isNull() | F.is_variant_null(games), F.lit("no_games"))
         .when(games_array.isNull(), F.lit("games_not_array"))
     )
-    return parsed.withColumn(out, reason).drop(wrapped)
+    parsed = parsed.withColumn(out, reason)
+    if games_count:
+        parsed = parsed.withColumn(games_count, F.when(F.col(out).isNull(), F.size(games_array)))
+    return parsed.drop(wrapped)
 
 
 def well_formed(body="body") -> Column:

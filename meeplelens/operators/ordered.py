@@ -118,3 +118,37 @@ def with_positions(df: DataFrame, keys: list[str], order: list[str], weight: str
         .withColumn("first_pos", F.col("last_pos") - F.col("_w") + 1)
         .drop("_w", "_cum", "_offset", PID)
     )
+
+
+def with_last_seen(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
+                   partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the last non-null ``value`` at or before each row within its key.
+
+    A forward fill in ``order`` that carries values across partition
+    boundaries from small per-partition summaries.
+    """
+    laid = range_layout(df, [*map(F.col, keys), *_order_cols(order)], partitions)
+    local_w = (
+        Window.partitionBy(PID, *keys)
+        .orderBy(*_order_cols(order))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    local = laid.withColumn(out, F.last(value, ignorenulls=True).over(local_w))
+    summary = laid.where(F.col(value).isNotNull()).groupBy(PID, *keys).agg(
+        F.max(F.struct(*_order_struct_fields(order), F.col(value).alias("v"))).alias("_lastv")
+    )
+    # Every partition holding the key needs the carry, also those without a value.
+    present = laid.select(PID, *keys).distinct()
+    fill_w = Window.partitionBy(*keys).orderBy(PID).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    all_summ = summary.select(PID, *keys, F.col("_lastv.v").alias("_own"))
+    spans = (
+        _join_on_partition_keys(present, all_summ, keys)
+        .withColumn("_upto", F.last("_own", ignorenulls=True).over(fill_w))
+        .withColumn("_carry", F.lag("_upto").over(Window.partitionBy(*keys).orderBy(PID)))
+        .select(PID, *keys, "_carry")
+    )
+    return (
+        _join_on_partition_keys(local, spans, keys)
+        .withColumn(out, F.coalesce(F.col(out), F.col("_carry")))
+        .drop("_carry", PID)
+    )

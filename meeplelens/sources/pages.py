@@ -38,7 +38,8 @@ def newest_good_fetch(pages: DataFrame, keys=("skip",)) -> DataFrame:
     Copies of one fetch count once.  One aggregation: partial aggregates
     absorb a key with very many fetches before the shuffle.
     """
-    checked = checked_pages(pages.select(*keys, "page_id", "crawl_id", "fetched_at", "body"))
+    cols = dict.fromkeys([*keys, "page_id", "crawl_id", "fetched_at", "body"])
+    checked = checked_pages(pages.select(*cols))
     good = F.when(
         F.col("reason").isNull(), F.struct("fetched_at", "page_id", "crawl_id", "body")
     )
@@ -49,7 +50,7 @@ def newest_good_fetch(pages: DataFrame, keys=("skip",)) -> DataFrame:
         .select(
             *keys,
             F.col("best.page_id").alias("page_id"),
-            F.col("best.crawl_id").alias("crawl_id"),
+            *([] if "crawl_id" in keys else [F.col("best.crawl_id").alias("crawl_id")]),
             F.col("best.fetched_at").alias("fetched_at"),
             F.col("best.body").alias("body"),
             "n_fetches",
