@@ -22,10 +22,12 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -34,15 +36,21 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict())
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
 
 
+def _rounded(x):
+    if isinstance(x, float):
+        return round(x, 6) + 0.0
+    if isinstance(x, tuple):
+        return tuple(_rounded(y) for y in x)
+    return x
+
+
 def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    return tuple((x is None, repr(_rounded(x))) for x in row)
 
 
 def rows_of_spark(df):
@@ -55,7 +63,7 @@ def rows_of_duck(con, sql):
 
 def _close(a, b):
     if isinstance(a, float) and isinstance(b, float):
-        return abs(a - b) <= 1e-6 * max(1.0, abs(a), abs(b))
+        return abs(a - b) <= 1e-9 * max(1.0, abs(a), abs(b))
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     return a == b
