@@ -64,3 +64,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def step_done(spark: SparkSession, folder: str) -> bool:
     """A write step is finished when its folder holds Spark's ``_SUCCESS`` marker."""
     return path_exists(spark, os.path.join(folder, "_SUCCESS"))
+
+
+def list_versions(spark: SparkSession, root: str) -> list[int]:
+    """Finished ``version=N`` folders below ``root``, as sorted numbers."""
+    if not path_exists(spark, root):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version="):
+            folder = os.path.join(root, name)
+            if step_done(spark, folder):
+                out.append(int(name.split("=", 1)[1]))
+    return sorted(out)

@@ -34,3 +34,23 @@ def game_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mechanic_defs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, MECHANIC_DEFS)
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Read a stored table as a stream of its files, in the order they land.
+
+    The schema is taken from the stored table, never inferred per file.
+    """
+    schema = read_table(spark, tables_dir, name).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(tables_dir)
+
+
+def stream_folder(spark: SparkSession, folder: str, schema, max_files: int | None = None) -> DataFrame:
+    """Read every Parquet file landing in ``folder`` as a stream."""
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(folder)
