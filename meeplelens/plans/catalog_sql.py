@@ -183,3 +183,48 @@ FROM rules r
 JOIN frequent x ON x.items = list_filter(r.items, lambda e: e <> r.consequent)
 JOIN frequent y ON y.items = [r.consequent]
 WHERE r.n_games / x.n_games >= 0.5"""
+
+_FEATURES = ["average_user_rating", "max_players", "midpoint", "min_players", "num_user_ratings", "price_value", "rank"]
+
+
+def _pair_sql(x: str, y: str) -> str:
+    both = f"{x} IS NOT NULL AND {y} IS NOT NULL"
+    return (
+        f"SELECT '{x}' AS x, '{y}' AS y, CASE WHEN count(*) FILTER (WHERE {both}) >= 2 "
+        f"AND min({x}) FILTER (WHERE {both}) < max({x}) FILTER (WHERE {both}) "
+        f"AND min({y}) FILTER (WHERE {both}) < max({y}) FILTER (WHERE {both}) "
+        f"THEN corr({y}, {x}) END AS r, count(*) FILTER (WHERE {both}) AS n FROM v"
+    )
+
+
+FEATURE_CORRELATION_MATRIX_SQL = "WITH " + CATALOG_CTE + f""",
+v AS (
+  SELECT {RATED} AS average_user_rating,
+         CAST(max_players AS DOUBLE) AS max_players,
+         (min_playtime + max_playtime) / 2.0 AS midpoint,
+         CAST(min_players AS DOUBLE) AS min_players,
+         CAST(num_user_ratings AS DOUBLE) AS num_user_ratings,
+         CASE WHEN isfinite(price_value) THEN price_value END AS price_value,
+         CAST(rank AS DOUBLE) AS rank
+  FROM catalog
+)
+""" + "\nUNION ALL\n".join(_pair_sql(a, b) for i, a in enumerate(_FEATURES) for b in _FEATURES[i + 1:])
+
+RANK_RATING_SPEARMAN_SQL = "WITH " + CATALOG_CTE + f""",
+p AS (SELECT rank AS x, {RATED} AS y FROM catalog WHERE rank IS NOT NULL AND {RATED} IS NOT NULL),
+r AS (
+  SELECT rank() OVER (ORDER BY x) + (count(*) OVER (PARTITION BY x) - 1) / 2.0 AS rx,
+         rank() OVER (ORDER BY y) + (count(*) OVER (PARTITION BY y) - 1) / 2.0 AS ry
+  FROM p
+)
+SELECT CASE WHEN count(*) >= 2 AND min(rx) < max(rx) AND min(ry) < max(ry) THEN corr(ry, rx) END AS rho,
+       count(*) AS n
+FROM r"""
+
+DUPLICATE_TITLES_SQL = "WITH " + CATALOG_CTE + """,
+t AS (
+  SELECT game_id, replace(replace(replace(lower(name), 'ß', 'ss'), 'ẞ', 'ss'), 'ς', 'σ') AS title
+  FROM catalog WHERE name IS NOT NULL
+)
+SELECT title, count(DISTINCT game_id) AS n_games, list_sort(list(DISTINCT game_id)) AS game_ids
+FROM t GROUP BY title HAVING count(DISTINCT game_id) >= 2"""

@@ -95,3 +95,16 @@ snap AS (SELECT game_id, min(rank) AS snapshot_rank FROM games WHERE game_id IS
 SELECT coalesce(s.game_id, c.game_id) AS game_id, s.game_id IS NOT NULL AS in_snapshot,
        c.game_id IS NOT NULL AS in_feed, s.snapshot_rank, c.rank AS feed_rank, c.rank - s.snapshot_rank AS rank_gap
 FROM snap s FULL OUTER JOIN catalog c ON s.game_id = c.game_id"""
+
+PAGE_SCHEMA_DRIFT_SQL = "WITH " + CHECKED_FETCHES_CTE + """,
+els AS (SELECT page_id, unnest(json_extract(body, '$.games[*]')) AS g FROM checked WHERE reason IS NULL),
+kv AS (
+  SELECT page_id, g, unnest(json_keys(g)) AS key FROM els WHERE json_type(g) = 'OBJECT'
+),
+typed AS (SELECT page_id, key, json_type(g, '$."' || key || '"') AS t FROM kv)
+SELECT key,
+  CASE WHEN t IN ('BIGINT', 'UBIGINT') THEN 'integer' WHEN t = 'DOUBLE' THEN 'fraction'
+       WHEN t = 'VARCHAR' THEN 'string' WHEN t = 'BOOLEAN' THEN 'boolean' WHEN t = 'NULL' THEN 'null'
+       WHEN t = 'ARRAY' THEN 'array' WHEN t = 'OBJECT' THEN 'object' ELSE 'other' END AS kind,
+  count(*) AS n_elements, count(DISTINCT page_id) AS n_pages
+FROM typed GROUP BY 1, 2"""
