@@ -45,25 +45,29 @@ def _wrapped(body: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
 
 
-def body_reason(body="body") -> Column:
-    """Why a body cannot yield games, or null when it is well formed.
-
-    'null_body', 'not_json' (not exactly one complete JSON value), 'no_games'
-    (not an object, no games field, or games is null) or 'games_not_array'.
-    """
-    body = _col(body)
-    wrapped = _wrapped(body)
-    values = F.try_variant_get(wrapped, "$", "array<variant>")
+def _reason(body: Column, wrapped: Column) -> Column:
+    second = F.try_variant_get(wrapped, "$[1]", "variant")
+    first = F.try_variant_get(wrapped, "$[0]", "variant")
     games = F.try_variant_get(wrapped, "$[0].games", "variant")
     games_array = F.try_variant_get(wrapped, "$[0].games", "array<variant>")
     return (
         F.when(body.isNull(), F.lit("null_body"))
-        .when(values.isNull() | (F.size(values) != 1), F.lit("not_json"))
+        .when(wrapped.isNull() | first.isNull() | second.isNotNull(), F.lit("not_json"))
         .when(games.isNull() | F.is_variant_null(games), F.lit("no_games"))
         .when(games_array.isNull(), F.lit("games_not_array"))
     )
 
 
+def body_reason(body="body") -> Column:
+    """Why a body cannot yield games, or null when it is well formed.
+
+    'null_body', 'not_json' (not exactly one complete JSON value), 'no_games'
+    (not an object, no games field, or games is null) or 'games_not_array'.
+    """
+    body = _col(body)
+    return _reason(body, _wrapped(body))
+
+
 def with_body_reason(pages: DataFrame, body: str = "body", out: str = "reason",
                      games_count: str | None = None) -> DataFrame:
     """Add the body check as a column; the parse runs once per row.
@@ -73,15 +77,8 @@ def with_body_reason(pages: DataFrame, body: str = "body", out: str = "reason",
     """
     wrapped = "_wrapped_doc"
     parsed = pages.withColumn(wrapped, _wrapped(F.col(body)))
-    values = F.try_variant_get(F.col(wrapped), "$", "array<variant>")
-    games = F.try_variant_get(F.col(wrapped), "$[0].games", "variant")
+    reason = _reason(F.col(body), F.col(wrapped))
     games_array = F.try_variant_get(F.col(wrapped), "$[0].games", "array<variant>")
-    reason = (
-        F.when(F.col(body).isNull(), F.lit("null_body"))
-        .when(values.isNull() | (F.size(values) != 1), F.lit("not_json"))
-        .when(games.isNull() | F.is_variant_null(games), F.lit("no_games"))
-        .when(games_array.isNull(), F.lit("games_not_array"))
-    )
     parsed = parsed.withColumn(out, reason)
     if games_count:
         parsed = parsed.withColumn(games_count, F.when(F.col(out).isNull(), F.size(games_array)))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meeplelens.operators.joins import checked_broadcast
 from meeplelens.operators.stats import attach_row
 from meeplelens.session import checkpoint_root
 
@@ -33,9 +32,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     checkpoint_root(spark)
     directed = _both_directions(edges)
     out_w = directed.groupBy("src").agg(F.sum("w").alias("total_w"), F.count(F.lit(1)).alias("degree"))
-    trans = checked_broadcast(
-        directed.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")).checkpoint()
-    )
+    trans = directed.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")).checkpoint()
     base = nodes.select("node").distinct().join(out_w.withColumnRenamed("src", "node"), "node", "left")
     base = base.select("node", F.coalesce("degree", F.lit(0)).alias("degree")).checkpoint()
     m = base.agg(F.count(F.lit(1)).alias("M"))

@@ -1,4 +1,11 @@
-"""Joins against small dimensions, with a checked broadcast."""
+"""Joins against small dimensions.
+
+No broadcast hint is forced on data-derived sides: Spark broadcasts a side
+whose estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` when
+planning, and adaptive execution re-checks the measured size at run time.
+Beyond the threshold the join falls back to a shuffle join, so a dimension
+that grows never overloads executors.
+"""
 
 from __future__ import annotations
 
@@ -7,30 +14,15 @@ from pyspark.sql import functions as F
 
 from meeplelens.sources.dictionary import resolved_name
 
-# Largest dimension (rows) shipped to every task as a broadcast.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    Counting stops after ``max_rows + 1`` rows, so the check is cheap; larger
-    inputs are returned unmarked and Spark plans a shuffle join instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def resolve_mechanics(entries: DataFrame, dim: DataFrame, id_col: str = "mechanic_id",
                       out: str = "mechanics") -> DataFrame:
     """Add the dictionary name of ``id_col`` (exact match) or 'UNKNOWN'.
 
     ``dim`` is the one-name-per-id dimension; a left join keeps every entry,
-    so the row count never changes.
+    so the row count never changes.  The dictionary is a few kilobytes and is
+    broadcast by the size threshold.
     """
-    d = checked_broadcast(
-        dim.select(F.col("mechanic_id").alias("_dim_id"), F.col("name").alias("_dim_name"))
-    )
+    d = dim.select(F.col("mechanic_id").alias("_dim_id"), F.col("name").alias("_dim_name"))
     return (
         entries.join(d, entries[id_col] == d["_dim_id"], "left")
         .withColumn(out, resolved_name(F.col("_dim_name")))

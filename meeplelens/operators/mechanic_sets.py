@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meeplelens.functions.columns import finite_or_null, midpoint
-from meeplelens.operators.joins import checked_broadcast
 from meeplelens.operators.ranking import top_k_per_group
 from meeplelens.operators.stats import attach_row, pearson
 from meeplelens.sources.dictionary import UNKNOWN
@@ -80,7 +79,7 @@ def single_counts(members: DataFrame) -> DataFrame:
 def pair_lift(sets: DataFrame, members: DataFrame, min_games: int = 20) -> DataFrame:
     """Support, confidences and lift of pairs seen in at least ``min_games`` games."""
     n_sets = sets.agg(F.count(F.lit(1)).alias("N"))
-    singles = checked_broadcast(single_counts(members))
+    singles = single_counts(members)
     a = singles.select(F.col("mechanics").alias("mechanic_a"), F.col("n_holding").alias("n_a"))
     b = singles.select(F.col("mechanics").alias("mechanic_b"), F.col("n_holding").alias("n_b"))
     strong = cooccurrence(sets).where(F.col("n_games") >= min_games).join(a, "mechanic_a").join(b, "mechanic_b")
@@ -209,7 +208,7 @@ def frequent_sets(sets: DataFrame, members: DataFrame, min_support: float = 0.01
     ones = keep(
         members.groupBy(F.array("mechanics").alias("items")).agg(F.count(F.lit(1)).alias("n_games"))
     )
-    frequent_names = checked_broadcast(ones.select(F.col("items")[0].alias("mechanics")))
+    frequent_names = ones.select(F.col("items")[0].alias("mechanics"))
     pruned = game_sets(members.join(frequent_names, "mechanics", "left_semi"))
     twos = keep(
         pruned.select(F.explode(_pairs(F.col("items"))).alias("items"))

@@ -100,9 +100,9 @@ def crawl_entries_exits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games entering or leaving the ranking between consecutive crawls."""
     pairs = crawl_game_ranks(spark, tables_dir).select("crawl_id", "game_id")
     crawls = pairs.select("crawl_id").distinct()
-    # The list of crawls is tiny (one row per crawl run).
+    # One row per crawl run: a short list, so one ordered window over it is cheap.
     order = crawls.withColumn("next_crawl", F.lead("crawl_id").over(Window.orderBy("crawl_id")))
-    nxt = F.broadcast(order.where(F.col("next_crawl").isNotNull()))
+    nxt = order.where(F.col("next_crawl").isNotNull())
     shifted = pairs.join(nxt, "crawl_id").select(F.col("next_crawl").alias("crawl_id"), "game_id")
     prev_of = nxt.select(F.col("next_crawl").alias("crawl_id"), F.col("crawl_id").alias("prev_crawl"))
     entered = pairs.join(prev_of, "crawl_id").join(shifted, ["crawl_id", "game_id"], "left_anti").select(

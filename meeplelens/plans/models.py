@@ -118,7 +118,7 @@ def stratified_sample(catalog: DataFrame, stratum: str, fraction: float = 0.1, s
     positioned = with_positions(keyed, [stratum], ["_key", "game_id"])
     quota = F.ceil(F.col("_n").cast("decimal(20,0)") * F.lit(fraction).cast("decimal(10,6)"))
     joined = positioned.join(
-        F.broadcast(sizes.withColumnRenamed(stratum, "_s")), positioned[stratum].eqNullSafe(F.col("_s"))
+        sizes.withColumnRenamed(stratum, "_s"), positioned[stratum].eqNullSafe(F.col("_s"))
     )
     return joined.where(F.col("first_pos") <= quota).select("game_id", stratum)
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meeplelens.operators.joins import checked_broadcast
 from meeplelens.operators.tables import game_mechanic_rows
 from meeplelens.sources import dictionary, pages, tables
 
@@ -46,7 +45,7 @@ def register_mechanic_lookup(spark: SparkSession, dim: DataFrame, function: str
     the lookup into a (broadcast) join, so calling it on a column stays
     JVM-side and distributed.
     """
-    checked_broadcast(dim).createOrReplaceTempView(view)
+    dim.createOrReplaceTempView(view)
     spark.sql(
         f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {function}(id STRING)
