@@ -101,6 +101,12 @@ def catalog_rating_cube(catalog: DataFrame) -> DataFrame:
     )
 
 
+# Catalog columns the correlation matrix reads.
+CATALOG_SOURCES = (
+    "average_user_rating", "price_value", "min_playtime", "max_playtime", "min_players", "max_players",
+    "num_user_ratings", "rank",
+)
+
 FEATURES = (
     "average_user_rating", "max_players", "midpoint", "min_players", "num_user_ratings", "price_value", "rank",
 )

@@ -13,7 +13,11 @@ from meeplelens.plans.records import current_game_catalog, record_game_mechanic_
 
 
 def _members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ms.set_members(record_game_mechanic_table(spark, tables_dir))
+    return ms.set_members(record_game_mechanic_table(spark, tables_dir, carried=()))
+
+
+def _catalog(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
+    return current_game_catalog(spark, tables_dir, fields=fields)
 
 
 def _sets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,32 +26,32 @@ def _sets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_by_player_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games and mean rating for solo, multiplayer and other player modes."""
-    return cat.rating_by_player_mode(current_game_catalog(spark, tables_dir))
+    return cat.rating_by_player_mode(_catalog(spark, tables_dir, "min_players", "average_user_rating"))
 
 
 def player_count_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games per (min_players, max_players) pair, flagging inverted bounds."""
-    return cat.player_count_matrix(current_game_catalog(spark, tables_dir))
+    return cat.player_count_matrix(_catalog(spark, tables_dir, "min_players", "max_players"))
 
 
 def solo_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of solo-capable games per publication year."""
-    return cat.solo_share_by_year(current_game_catalog(spark, tables_dir))
+    return cat.solo_share_by_year(_catalog(spark, tables_dir, "year_published", "min_players"))
 
 
 def playtime_band_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games and mean rating by band of average playing time."""
-    return cat.playtime_band_ratings(current_game_catalog(spark, tables_dir))
+    return cat.playtime_band_ratings(_catalog(spark, tables_dir, "min_playtime", "max_playtime", "average_user_rating"))
 
 
 def price_band_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games and mean rating per ten-unit price band."""
-    return cat.price_band_ratings(current_game_catalog(spark, tables_dir))
+    return cat.price_band_ratings(_catalog(spark, tables_dir, "price_value", "average_user_rating"))
 
 
 def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current games per quarter-point rating bucket."""
-    return cat.rating_histogram(current_game_catalog(spark, tables_dir))
+    return cat.rating_histogram(_catalog(spark, tables_dir, "average_user_rating"))
 
 
 RATING_QUANTILE_PS = [0.1, 0.25, 0.5, 0.75, 0.9]
@@ -55,22 +59,22 @@ RATING_QUANTILE_PS = [0.1, 0.25, 0.5, 0.75, 0.9]
 
 def rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact nearest-rank deciles and quartiles of current ratings."""
-    return exact_quantiles(current_game_catalog(spark, tables_dir), "average_user_rating", RATING_QUANTILE_PS)
+    return exact_quantiles(_catalog(spark, tables_dir, "average_user_rating"), "average_user_rating", RATING_QUANTILE_PS)
 
 
 def catalog_rating_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and mean rating by year and player mode with all subtotals."""
-    return cat.catalog_rating_cube(current_game_catalog(spark, tables_dir))
+    return cat.catalog_rating_cube(_catalog(spark, tables_dir, "year_published", "min_players", "average_user_rating"))
 
 
 def feature_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson's r for all 21 pairs of numeric game attributes."""
-    return cat.feature_correlation_matrix(current_game_catalog(spark, tables_dir))
+    return cat.feature_correlation_matrix(_catalog(spark, tables_dir, *cat.CATALOG_SOURCES))
 
 
 def rank_rating_spearman(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spearman correlation of catalog rank and rating over current games."""
-    c = current_game_catalog(spark, tables_dir).select(
+    c = _catalog(spark, tables_dir, "rank", "average_user_rating").select(
         "rank", finite_or_null(F.col("average_user_rating")).alias("rating")
     )
     return spearman(c, "rank", "rating")
@@ -78,12 +82,12 @@ def rank_rating_spearman(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def year_ratings_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean rating per publication year with every current game counted once."""
-    return cat.year_ratings_by_game(current_game_catalog(spark, tables_dir))
+    return cat.year_ratings_by_game(_catalog(spark, tables_dir, "year_published", "name", "average_user_rating"))
 
 
 def duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles shared by several games once spacing, Unicode form and case are ignored."""
-    c = current_game_catalog(spark, tables_dir).where(F.col("name").isNotNull())
+    c = _catalog(spark, tables_dir, "name").where(F.col("name").isNotNull())
     titled = c.select("game_id", fold_name("name").alias("title"))
     return (
         titled.groupBy("title")
@@ -105,12 +109,12 @@ def mechanic_pair_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mechanic_rating_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean rating of games with each mechanic against games without it."""
-    return ms.rating_uplift(current_game_catalog(spark, tables_dir), _members(spark, tables_dir))
+    return ms.rating_uplift(_catalog(spark, tables_dir, "average_user_rating"), _members(spark, tables_dir))
 
 
 def mechanic_year_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year, games using each mechanic and their share of the year."""
-    return ms.year_trend(current_game_catalog(spark, tables_dir), _members(spark, tables_dir))
+    return ms.year_trend(_catalog(spark, tables_dir, "year_published"), _members(spark, tables_dir))
 
 
 def top_mechanics_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,22 +124,23 @@ def top_mechanics_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_games_per_mechanic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three best-ranked current games of every known mechanic."""
-    return ms.top_games_per_mechanic(current_game_catalog(spark, tables_dir), _members(spark, tables_dir))
+    return ms.top_games_per_mechanic(_catalog(spark, tables_dir, "name", "rank"), _members(spark, tables_dir))
 
 
 def mechanic_ratings_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Game-weighted and row-weighted mean rating per known mechanic."""
-    return ms.ratings_by_game(record_game_mechanic_table(spark, tables_dir))
+    return ms.ratings_by_game(record_game_mechanic_table(spark, tables_dir, carried=("average_user_rating",)))
 
 
 def grouped_rating_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per mechanic, rating correlation with price and with playing time."""
-    return ms.grouped_correlations(current_game_catalog(spark, tables_dir), _members(spark, tables_dir))
+    return ms.grouped_correlations(
+        _catalog(spark, tables_dir, "average_user_rating", "price_value", "min_playtime", "max_playtime"), _members(spark, tables_dir))
 
 
 def mechanic_count_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games and mean rating per number of known mechanics."""
-    return ms.count_distribution(current_game_catalog(spark, tables_dir), _sets(spark, tables_dir))
+    return ms.count_distribution(_catalog(spark, tables_dir, "average_user_rating"), _sets(spark, tables_dir))
 
 
 def frequent_mechanic_sets(spark: SparkSession, tables_dir: str) -> DataFrame:

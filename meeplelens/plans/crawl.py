@@ -233,7 +233,7 @@ def catalog_feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFra
         .agg(F.min("rank").alias("snapshot_rank"))
         .withColumn("in_snapshot", F.lit(True))
     )
-    feed = current_game_catalog(spark, tables_dir).select(
+    feed = current_game_catalog(spark, tables_dir, fields=["rank"]).select(
         "game_id", F.col("rank").alias("feed_rank"), F.lit(True).alias("in_feed")
     )
     both = in_snap.join(feed, "game_id", "full_outer")

@@ -49,7 +49,9 @@ CLUSTER_FEATURES = ["average_user_rating", "price_value", "midpoint", "min_playe
 
 def game_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
     """Eight k-means clusters of current games on standardized rating, price, playing time and players."""
-    c = current_game_catalog(spark, tables_dir).select(
+    c = current_game_catalog(
+        spark, tables_dir, fields=["average_user_rating", "price_value", "min_playtime", "max_playtime", "min_players"]
+    ).select(
         "game_id",
         finite_or_null(F.col("average_user_rating")).alias("average_user_rating"),
         finite_or_null(F.col("price_value")).alias("price_value"),
@@ -65,7 +67,10 @@ LINEAR_TERMS = ["price_value", "midpoint", "min_players", "max_players"]
 
 def rating_linear_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares coefficients of rating on price, playing time and player counts."""
-    c = current_game_catalog(spark, tables_dir).select(
+    c = current_game_catalog(
+        spark, tables_dir,
+        fields=["average_user_rating", "price_value", "min_playtime", "max_playtime", "min_players", "max_players"],
+    ).select(
         finite_or_null(F.col("average_user_rating")).alias("y"),
         finite_or_null(F.col("price_value")).alias("price_value"),
         finite_or_null(midpoint()).alias("midpoint"),
@@ -88,7 +93,11 @@ def rating_prediction_model(spark: SparkSession, tables_dir: str, model_dir: str
     Held out: rated games whose id starts with a digit, 'A' or 'B'.  The
     fitted pipeline is saved to ``model_dir`` (a new folder by default).
     """
-    catalog = current_game_catalog(spark, tables_dir)
+    catalog = current_game_catalog(
+        spark, tables_dir,
+        fields=["average_user_rating", "price_value", "min_players", "max_players", "year_published",
+                "num_user_ratings", "rank", "min_playtime", "max_playtime"],
+    )
     sets = ms.game_sets(_members(spark, tables_dir))
     feats = catalog.join(sets, "game_id", "left").select(
         "game_id",
@@ -125,7 +134,7 @@ def stratified_sample(catalog: DataFrame, stratum: str, fraction: float = 0.1, s
 
 def stratified_game_sample(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """A ten percent sample of current games, stratified by publication year."""
-    return stratified_sample(current_game_catalog(spark, tables_dir), "year_published", 0.1, seed)
+    return stratified_sample(current_game_catalog(spark, tables_dir, fields=["year_published"]), "year_published", 0.1, seed)
 
 
 def similar_games_approx(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:

@@ -29,31 +29,42 @@ def record_validation(spark: SparkSession, tables_dir: str, quarantine: str | No
     return df
 
 
-def current_game_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current, cleaned row per game from the record feed."""
-    return rec.current_catalog(tables.game_records(spark, tables_dir))
+def current_game_catalog(spark: SparkSession, tables_dir: str, fields=None) -> DataFrame:
+    """One current, cleaned row per game from the record feed.
+
+    ``fields`` names the catalog columns a caller needs (all by default), so
+    jobs over a few attributes read and shuffle only those.
+    """
+    return rec.current_catalog(tables.game_records(spark, tables_dir), fields)
+
+
+RGM_CARRIED = ("name", "year_published", "average_user_rating", "rank")
 
 
 def record_game_mechanics(catalog: DataFrame, dim: DataFrame) -> DataFrame:
-    """One row per mechanic entry of each current game, resolved to a name."""
+    """One row per mechanic entry of each current game, resolved to a name.
+
+    Carries those of name, year_published, average_user_rating and rank that
+    the catalog holds.
+    """
+    carried = [c for c in RGM_CARRIED if c in catalog.columns]
     entries = catalog.select(
-        "game_id", "name", "year_published", "average_user_rating", "rank",
-        F.posexplode("mechanic_ids").alias("position", "mechanic_id"),
+        "game_id", *carried, F.posexplode("mechanic_ids").alias("position", "mechanic_id"),
     ).withColumn("position", F.col("position").cast("int"))
     return resolve_mechanics(entries, dim).select(
-        "game_id", "position", "mechanic_id", "mechanics", "name", "year_published",
-        "average_user_rating", "rank",
+        "game_id", "position", "mechanic_id", "mechanics", *carried,
     )
 
 
-def record_game_mechanic_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def record_game_mechanic_table(spark: SparkSession, tables_dir: str, carried=RGM_CARRIED) -> DataFrame:
     """Game-mechanic rows of the current catalog."""
-    return record_game_mechanics(current_game_catalog(spark, tables_dir), mechanics_dimension(spark, tables_dir))
+    catalog = current_game_catalog(spark, tables_dir, fields=[*carried, "mechanic_ids"])
+    return record_game_mechanics(catalog, mechanics_dimension(spark, tables_dir))
 
 
 def unresolved_mechanic_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids cited by current games but missing from the dictionary, with their reach."""
-    rows = record_game_mechanic_table(spark, tables_dir).where(F.col("mechanics") == UNKNOWN)
+    rows = record_game_mechanic_table(spark, tables_dir, carried=("rank",)).where(F.col("mechanics") == UNKNOWN)
     return rows.groupBy("mechanic_id").agg(
         F.count_distinct("game_id").alias("n_games"),
         F.count(F.lit(1)).alias("n_entries"),

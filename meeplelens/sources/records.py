@@ -94,40 +94,66 @@ _WINNER_FIELDS = (
     "max_playtime", "price", "year_published", "average_user_rating", "num_user_ratings",
 )
 
-
-def _winner_struct(mechanics: Column) -> Column:
-    return F.struct(*[F.col(c) for c in _WINNER_FIELDS], mechanics.alias("mechanic_ids"))
-
-
-def _finish_catalog(latest: DataFrame) -> DataFrame:
-    return latest.select(
-        "game_id",
-        F.col("w.record_id").alias("record_id"),
-        F.col("w.polled_at").alias("polled_at"),
-        clean_name(F.col("w.name")).alias("name"),
-        *[F.col(f"w.{c}").alias(c) for c in ("rank", "min_players", "max_players", "min_playtime", "max_playtime", "price")],
-        parse_price(F.col("w.price")).alias("price_value"),
-        F.when(F.col("w.year_published") != 0, F.col("w.year_published")).alias("year_published"),
-        F.col("w.average_user_rating").alias("average_user_rating"),
-        F.col("w.num_user_ratings").alias("num_user_ratings"),
-        F.col("w.mechanic_ids").alias("mechanic_ids"),
-        F.col("n_records").cast("long").alias("n_records"),
-    )
-
-
-def current_catalog(records: DataFrame) -> DataFrame:
+# Raw record column each catalog column is derived from.
+_SOURCE = {
+    "record_id": "record_id", "polled_at": "polled_at", "name": "name", "rank": "rank",
+    "min_players": "min_players", "max_players": "max_players", "min_playtime": "min_playtime",
+    "max_playtime": "max_playtime", "price": "price", "price_value": "price",
+    "year_published": "year_published", "average_user_rating": "average_user_rating",
+    "num_user_ratings": "num_user_ratings", "mechanic_ids": "mechanics",
+}
+
+
+def winner_struct(mechanics: Column, raw: tuple[str, ...] = _WINNER_FIELDS) -> Column:
+    fields = [F.col(c) for c in ("polled_at", "record_id")]
+    fields += [F.col(c) for c in raw if c not in ("polled_at", "record_id", "mechanics")]
+    if "mechanics" in raw or raw is _WINNER_FIELDS:
+        fields.append(mechanics.alias("mechanic_ids"))
+    return F.struct(*fields)
+
+
+def finish_catalog(latest: DataFrame, columns: tuple[str, ...] = CATALOG_COLUMNS) -> DataFrame:
+    derived = {
+        "record_id": F.col("w.record_id"),
+        "polled_at": F.col("w.polled_at"),
+        "name": clean_name(F.col("w.name")) if "name" in columns else None,
+        "price_value": parse_price(F.col("w.price")) if "price_value" in columns else None,
+        "year_published": F.when(F.col("w.year_published") != 0, F.col("w.year_published"))
+        if "year_published" in columns else None,
+        "mechanic_ids": F.col("w.mechanic_ids") if "mechanic_ids" in columns else None,
+        "n_records": F.col("n_records").cast("long") if "n_records" in columns else None,
+    }
+    out = []
+    for c in columns:
+        if c == "game_id":
+            out.append(F.col("game_id"))
+        elif derived.get(c) is not None:
+            out.append(derived[c].alias(c))
+        else:
+            out.append(F.col(f"w.{c}").alias(c))
+    return latest.select(*out)
+
+
+def current_catalog(records: DataFrame, fields=None) -> DataFrame:
     """One current row per game: the newest observation, cleaned.
 
     A single aggregation keyed by game_id: the winner is the struct maximum
     of (polled_at, record_id, ...), and the record count is a distinct count.
     Both combine partially before the shuffle, so the closely watched game
     with a large share of all rows costs one partial row per partition.
+    ``fields`` limits the output to the catalog columns a job needs; only
+    their source columns are read, and the distinct count runs only when
+    ``n_records`` is asked for.
     """
-    latest = records.groupBy("game_id").agg(
-        F.max(_winner_struct(mechanic_ids("mechanics"))).alias("w"),
-        F.count_distinct("record_id").alias("n_records"),
+    columns = CATALOG_COLUMNS if fields is None else tuple(
+        c for c in CATALOG_COLUMNS if c == "game_id" or c in fields
     )
-    return _finish_catalog(latest)
+    raw = tuple(dict.fromkeys(["polled_at", "record_id", *[_SOURCE[c] for c in columns if c in _SOURCE]]))
+    aggs = [F.max(winner_struct(mechanic_ids("mechanics"), raw)).alias("w")]
+    if "n_records" in columns:
+        aggs.append(F.count_distinct("record_id").alias("n_records"))
+    latest = records.groupBy("game_id").agg(*aggs)
+    return finish_catalog(latest, columns)
 
 
 def merge_catalog(current: DataFrame | None, new_records: DataFrame) -> DataFrame:
