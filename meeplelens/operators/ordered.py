@@ -57,6 +57,11 @@ def _order_cols(order: list[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
 
 
+def layout(df: DataFrame, keys: list[str], order: list[str], partitions: int | None = None) -> DataFrame:
+    """Range layout of ``df`` on (keys, order) that several steps below can share."""
+    return range_layout(df, [*map(F.col, keys), *_order_cols(order)], partitions)
+
+
 def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list[str],
                   prefix: str = "prev_", partitions: int | None = None) -> DataFrame:
     """Add ``prefix + v`` holding ``v`` of the previous row of the same key.
@@ -64,7 +69,12 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list
     Rows are ordered by ``order`` (which should make the order total); the
     first row of each key gets nulls.
     """
-    laid = range_layout(df, [*map(F.col, keys), *_order_cols(order)], partitions)
+    return previous_on_layout(layout(df, keys, order, partitions), keys, order, values, prefix).drop(PID)
+
+
+def previous_on_layout(laid: DataFrame, keys: list[str], order: list[str], values: list[str],
+                       prefix: str = "prev_") -> DataFrame:
+    """``with_previous`` over rows already laid out by ``layout``; keeps the partition id."""
     local_w = Window.partitionBy(PID, *keys).orderBy(*_order_cols(order))
     out = laid
     for v in values:
@@ -84,7 +94,7 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list
             prefix + v,
             F.when(F.col("_first_in_part"), F.col(f"_carry.{v}")).otherwise(F.col(prefix + v)),
         )
-    return out.drop("_first_in_part", "_carry", PID)
+    return out.drop("_first_in_part", "_carry")
 
 
 def _order_struct_fields(order: list[str]) -> list[Column]:
@@ -127,7 +137,11 @@ def with_last_seen(df: DataFrame, keys: list[str], order: list[str], value: str,
     A forward fill in ``order`` that carries values across partition
     boundaries from small per-partition summaries.
     """
-    laid = range_layout(df, [*map(F.col, keys), *_order_cols(order)], partitions)
+    return last_seen_on_layout(layout(df, keys, order, partitions), keys, order, value, out).drop(PID)
+
+
+def last_seen_on_layout(laid: DataFrame, keys: list[str], order: list[str], value: str, out: str) -> DataFrame:
+    """``with_last_seen`` over rows already laid out by ``layout``; keeps the partition id."""
     local_w = (
         Window.partitionBy(PID, *keys)
         .orderBy(*_order_cols(order))
@@ -150,5 +164,5 @@ def with_last_seen(df: DataFrame, keys: list[str], order: list[str], value: str,
     return (
         _join_on_partition_keys(local, spans, keys)
         .withColumn(out, F.coalesce(F.col(out), F.col("_carry")))
-        .drop("_carry", PID)
+        .drop("_carry")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meeplelens.functions.columns import clean_name, fold_name, parse_price, utc_day
-from meeplelens.operators.ordered import with_last_seen, with_previous
+from meeplelens.operators.ordered import last_seen_on_layout, layout, previous_on_layout, with_previous
 from meeplelens.sources import tables
 
 HOUR_MICROS = 3_600_000_000
@@ -32,7 +32,9 @@ def price_runs(records: DataFrame) -> DataFrame:
     priced = records.select(
         "game_id", "polled_at", "record_id", parse_price("price").alias("price_value")
     ).where(F.col("price_value").isNotNull())
-    prev = with_previous(priced, ["game_id"], ["polled_at", "record_id"], ["price_value"])
+    order = ["polled_at", "record_id"]
+    laid = layout(priced, ["game_id"], order)
+    prev = previous_on_layout(laid, ["game_id"], order, ["price_value"])
     starts = prev.withColumn(
         "_start",
         F.when(
@@ -40,7 +42,7 @@ def price_runs(records: DataFrame) -> DataFrame:
             F.struct("polled_at", "record_id"),
         ),
     )
-    filled = with_last_seen(starts, ["game_id"], ["polled_at", "record_id"], "_start", "_run")
+    filled = last_seen_on_layout(starts, ["game_id"], order, "_start", "_run")
     runs = filled.groupBy("game_id", "_run").agg(
         F.first("price_value").alias("price_value"), F.count(F.lit(1)).alias("n_records")
     ).select(

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from meeplelens import sinks
@@ -74,11 +75,15 @@ def run_reports(spark: SparkSession, tables_dir: str, run_dir: str, show: bool =
     def step(name):
         return os.path.join(run_dir, name)
 
-    raw = tables.catalog_pages(spark, tables_dir)
-    if not step_done(spark, step("quarantine")):
-        sinks.write_table(pages.quarantined_pages(raw), step("quarantine"))
-    if not step_done(spark, step("snapshot")):
-        sinks.write_table(pages.landed_snapshot(raw), step("snapshot"))
+    pending = [s for s in ("quarantine", "snapshot") if not step_done(spark, step(s))]
+    if pending:
+        # Both steps need the body check; parse every body once for the run.
+        checked = pages.checked_pages(tables.catalog_pages(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+        if "quarantine" in pending:
+            sinks.write_table(pages.quarantined_from_checked(checked), step("quarantine"))
+        if "snapshot" in pending:
+            sinks.write_table(pages.snapshot_from_checked(checked), step("snapshot"))
+        checked.unpersist()
     if not step_done(spark, step("game_mechanic")):
         snapshot = spark.read.parquet(step("snapshot"))
         dim = mechanics_dimension(spark, tables_dir)

@@ -39,7 +39,11 @@ def newest_good_fetch(pages: DataFrame, keys=("skip",)) -> DataFrame:
     absorb a key with very many fetches before the shuffle.
     """
     cols = dict.fromkeys([*keys, "page_id", "crawl_id", "fetched_at", "body"])
-    checked = checked_pages(pages.select(*cols))
+    return newest_good_from_checked(checked_pages(pages.select(*cols)), keys)
+
+
+def newest_good_from_checked(checked: DataFrame, keys=("skip",)) -> DataFrame:
+    """``newest_good_fetch`` over rows that already carry the body check."""
     good = F.when(
         F.col("reason").isNull(), F.struct("fetched_at", "page_id", "crawl_id", "body")
     )
@@ -58,6 +62,12 @@ def newest_good_fetch(pages: DataFrame, keys=("skip",)) -> DataFrame:
     )
 
 
+def snapshot_from_checked(checked: DataFrame) -> DataFrame:
+    return newest_good_from_checked(checked, ("skip",)).select(
+        "skip", "page_id", "crawl_id", "fetched_at", "body", "n_fetches"
+    )
+
+
 def landed_snapshot(pages: DataFrame) -> DataFrame:
     """The current copy of each result page (one row per skip)."""
     return newest_good_fetch(pages, ("skip",)).select(
@@ -81,9 +91,12 @@ def skips_without_good_fetch(pages: DataFrame) -> DataFrame:
 
 def quarantined_pages(pages: DataFrame) -> DataFrame:
     """Landed rows whose body cannot yield games, with the reason."""
-    checked = checked_pages(
-        pages.select("page_id", "crawl_id", "skip", "http_status", "fetched_at", "body")
+    return quarantined_from_checked(
+        checked_pages(pages.select("page_id", "crawl_id", "skip", "http_status", "fetched_at", "body"))
     )
+
+
+def quarantined_from_checked(checked: DataFrame) -> DataFrame:
     return (
         checked.where(F.col("reason").isNotNull())
         .select("page_id", "crawl_id", "skip", "http_status", "fetched_at", "reason")

@@ -52,14 +52,10 @@ def test_page_ingest_survives_restarts(spark, tiny_dir, scratch_dir):
     out = os.path.join(scratch_dir, "ingest")
     dim = page_jobs.mechanics_dimension(spark, tiny_dir)
 
-    def stream():
-        return tables.stream_folder(spark, inbox, pages.schema, max_files=1)
-
     for part in parts:
         _land(part, inbox)
-        for q in sp.run_page_ingest(spark, stream, dim, out):
-            q.awaitTermination()
-    got = spark.read.parquet(os.path.join(out, "rows"))
+        sp.run_page_ingest(tables.stream_folder(spark, inbox, pages.schema, max_files=1), dim, out).awaitTermination()
+    got = spark.read.parquet(os.path.join(out, "rows")).drop("batch")
     assert got.count() == got.select("page_id", "position", "entry").distinct().count()
     from tests.compare import duck, rows_of_duck, rows_of_spark
     from meeplelens.streaming.streaming_sql import STREAMING_PAGE_INGEST_SQL
