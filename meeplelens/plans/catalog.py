@@ -12,7 +12,8 @@ from meeplelens.operators.stats import exact_quantiles, spearman
 from meeplelens.plans.records import current_game_catalog, record_game_mechanic_table
 
 
-def _members(spark: SparkSession, tables_dir: str) -> DataFrame:
+def known_mechanic_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (game_id, mechanics) pairs of known mechanics of current games."""
     return ms.set_members(record_game_mechanic_table(spark, tables_dir, carried=()))
 
 
@@ -20,8 +21,9 @@ def _catalog(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
     return current_game_catalog(spark, tables_dir, fields=fields)
 
 
-def _sets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ms.game_sets(_members(spark, tables_dir))
+def known_mechanic_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current game's sorted set of known mechanic names."""
+    return ms.game_sets(known_mechanic_members(spark, tables_dir))
 
 
 def rating_by_player_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,23 +100,23 @@ def duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mechanic_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current games holding each pair of known mechanics together."""
-    return ms.cooccurrence(_sets(spark, tables_dir))
+    return ms.cooccurrence(known_mechanic_sets(spark, tables_dir))
 
 
 def mechanic_pair_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Support, confidence and lift of mechanic pairs seen in at least 20 games."""
-    members = _members(spark, tables_dir)
+    members = known_mechanic_members(spark, tables_dir)
     return ms.pair_lift(ms.game_sets(members), members)
 
 
 def mechanic_rating_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean rating of games with each mechanic against games without it."""
-    return ms.rating_uplift(_catalog(spark, tables_dir, "average_user_rating"), _members(spark, tables_dir))
+    return ms.rating_uplift(_catalog(spark, tables_dir, "average_user_rating"), known_mechanic_members(spark, tables_dir))
 
 
 def mechanic_year_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year, games using each mechanic and their share of the year."""
-    return ms.year_trend(_catalog(spark, tables_dir, "year_published"), _members(spark, tables_dir))
+    return ms.year_trend(_catalog(spark, tables_dir, "year_published"), known_mechanic_members(spark, tables_dir))
 
 
 def top_mechanics_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +126,7 @@ def top_mechanics_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_games_per_mechanic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three best-ranked current games of every known mechanic."""
-    return ms.top_games_per_mechanic(_catalog(spark, tables_dir, "name", "rank"), _members(spark, tables_dir))
+    return ms.top_games_per_mechanic(_catalog(spark, tables_dir, "name", "rank"), known_mechanic_members(spark, tables_dir))
 
 
 def mechanic_ratings_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,17 +137,17 @@ def mechanic_ratings_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
 def grouped_rating_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per mechanic, rating correlation with price and with playing time."""
     return ms.grouped_correlations(
-        _catalog(spark, tables_dir, "average_user_rating", "price_value", "min_playtime", "max_playtime"), _members(spark, tables_dir))
+        _catalog(spark, tables_dir, "average_user_rating", "price_value", "min_playtime", "max_playtime"), known_mechanic_members(spark, tables_dir))
 
 
 def mechanic_count_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games and mean rating per number of known mechanics."""
-    return ms.count_distribution(_catalog(spark, tables_dir, "average_user_rating"), _sets(spark, tables_dir))
+    return ms.count_distribution(_catalog(spark, tables_dir, "average_user_rating"), known_mechanic_sets(spark, tables_dir))
 
 
 def frequent_mechanic_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sets of up to three mechanics held by at least one percent of games with mechanics."""
-    members = _members(spark, tables_dir)
+    members = known_mechanic_members(spark, tables_dir)
     return ms.frequent_sets(ms.game_sets(members), members)
 
 

@@ -11,14 +11,14 @@ from meeplelens.functions.columns import finite_or_null, midpoint
 from meeplelens.operators import graph, models, similarity
 from meeplelens.operators import mechanic_sets as ms
 from meeplelens.operators.ordered import with_positions
-from meeplelens.plans.catalog import _members
+from meeplelens.plans.catalog import known_mechanic_members
 from meeplelens.plans.records import current_game_catalog
 from meeplelens.session import fresh_dir
 
 
 def mechanic_graph_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of known mechanics in the co-occurrence graph weighted by shared games."""
-    members = _members(spark, tables_dir)
+    members = known_mechanic_members(spark, tables_dir)
     nodes = members.select(F.col("mechanics").alias("node")).distinct()
     edges = ms.cooccurrence(ms.game_sets(members)).select(
         F.col("mechanic_a").alias("a"), F.col("mechanic_b").alias("b"), F.col("n_games").cast("double").alias("w")
@@ -29,7 +29,7 @@ def mechanic_graph_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mechanic_graph_components(spark: SparkSession, tables_dir: str, min_games: int = 20) -> DataFrame:
     """Components of mechanics linked by pairs shared by at least ``min_games`` games."""
-    members = _members(spark, tables_dir)
+    members = known_mechanic_members(spark, tables_dir)
     nodes = members.select(F.col("mechanics").alias("node")).distinct()
     strong = ms.cooccurrence(ms.game_sets(members)).where(F.col("n_games") >= min_games).select(
         F.col("mechanic_a").alias("a"), F.col("mechanic_b").alias("b")
@@ -98,7 +98,7 @@ def rating_prediction_model(spark: SparkSession, tables_dir: str, model_dir: str
         fields=["average_user_rating", "price_value", "min_players", "max_players", "year_published",
                 "num_user_ratings", "rank", "min_playtime", "max_playtime"],
     )
-    sets = ms.game_sets(_members(spark, tables_dir))
+    sets = ms.game_sets(known_mechanic_members(spark, tables_dir))
     feats = catalog.join(sets, "game_id", "left").select(
         "game_id",
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
@@ -139,5 +139,5 @@ def stratified_game_sample(spark: SparkSession, tables_dir: str, seed: int = 42)
 
 def similar_games_approx(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     """Near-duplicate games by known mechanics, via banded MinHash (sets of 3 or more)."""
-    sets = ms.game_sets(_members(spark, tables_dir)).where(F.size("items") >= 3)
+    sets = ms.game_sets(known_mechanic_members(spark, tables_dir)).where(F.size("items") >= 3)
     return similarity.near_duplicate_pairs(sets, threshold=threshold)

@@ -1,7 +1,8 @@
 """DuckDB statements that state what the catalog reports return.
 
-These keep the two-aggregate-and-join shape of the original reports, so they
-check the single-pass Spark plans independently.
+They compute counts and means as two aggregates joined back together, a
+different shape from the single-pass Spark plans, so they check them
+independently.
 """
 
 from meeplelens.plans.pages_sql import GAME_MECHANIC_CTE

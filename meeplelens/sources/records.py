@@ -48,8 +48,12 @@ def land_records(records: DataFrame, path: str) -> DataFrame:
     spark = records.sparkSession
     new = landed_records(records)
     if path_exists(spark, path):
-        stored = spark.read.parquet(path).select("record_id")
-        new = new.join(stored, "record_id", "left_anti")
+        # Copies of a record share polled_at, so only the stored days this
+        # batch touches can hold them; the day filter prunes the partitions.
+        days = [r[0] for r in new.select("day").distinct().collect()]
+        stored = spark.read.parquet(path).where(F.col("day").isin(days)).select("day", "record_id")
+        new = new.join(stored, ["day", "record_id"], "left_anti")
+    new = new.checkpoint()
     new.write.mode("append").partitionBy("day").parquet(path)
     return new
 
