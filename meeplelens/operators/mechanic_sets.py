@@ -111,6 +111,24 @@ def rating_uplift(catalog: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def price_premium(catalog: DataFrame, members: DataFrame) -> DataFrame:
+    """Mean price of priced games with each mechanic against priced games without it."""
+    priced = catalog.select("game_id", finite_or_null(F.col("price_value")).alias("p")).where(
+        F.col("p").isNotNull()
+    )
+    totals = priced.agg(F.count(F.lit(1)).alias("n_all"), F.sum("p").alias("s_all"))
+    per = members.join(priced, "game_id").groupBy("mechanics").agg(
+        F.count(F.lit(1)).alias("n_with"), F.sum("p").alias("s_with"), F.avg("p").alias("mean_price_with")
+    )
+    out = attach_row(per, totals)
+    n_without = F.col("n_all") - F.col("n_with")
+    mean_without = F.when(n_without > 0, (F.col("s_all") - F.col("s_with")) / n_without)
+    return out.select(
+        "mechanics", "n_with", "mean_price_with", n_without.alias("n_without"),
+        mean_without.alias("mean_price_without"), (F.col("mean_price_with") - mean_without).alias("premium"),
+    )
+
+
 def year_trend(catalog: DataFrame, members: DataFrame) -> DataFrame:
     """Per (year, mechanic): games using it and their share of the year's games."""
     dated = catalog.where(F.col("year_published").isNotNull()).select("game_id", "year_published")

@@ -114,6 +114,11 @@ def mechanic_rating_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ms.rating_uplift(_catalog(spark, tables_dir, "average_user_rating"), known_mechanic_members(spark, tables_dir))
 
 
+def mechanic_price_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean price of games with each mechanic against games without it."""
+    return ms.price_premium(_catalog(spark, tables_dir, "price_value"), known_mechanic_members(spark, tables_dir))
+
+
 def mechanic_year_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year, games using each mechanic and their share of the year."""
     return ms.year_trend(_catalog(spark, tables_dir, "year_published"), known_mechanic_members(spark, tables_dir))

@@ -228,3 +228,15 @@ t AS (
 )
 SELECT title, count(DISTINCT game_id) AS n_games, list_sort(list(DISTINCT game_id)) AS game_ids
 FROM t GROUP BY title HAVING count(DISTINCT game_id) >= 2"""
+
+MECHANIC_PRICE_PREMIUM_SQL = "WITH " + RGM_CTE + """,
+priced AS (SELECT game_id, price_value AS p FROM catalog WHERE isfinite(price_value)),
+names AS (SELECT DISTINCT m.mechanics FROM members m JOIN priced USING (game_id)),
+flags AS (
+  SELECT n.mechanics, r.p, EXISTS (SELECT 1 FROM members x WHERE x.game_id = r.game_id AND x.mechanics = n.mechanics) AS has
+  FROM names n, priced r
+)
+SELECT mechanics, count(*) FILTER (WHERE has) AS n_with, avg(p) FILTER (WHERE has) AS mean_price_with,
+       count(*) FILTER (WHERE NOT has) AS n_without, avg(p) FILTER (WHERE NOT has) AS mean_price_without,
+       avg(p) FILTER (WHERE has) - avg(p) FILTER (WHERE NOT has) AS premium
+FROM flags GROUP BY mechanics"""

@@ -149,6 +149,26 @@ def game_ranking_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking_lifetime(crawl_game_ranks(spark, tables_dir))
 
 
+def rank_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each game's rank moves between the crawls it appears in.
+
+    From the rank history: crawls with a rank, mean and population standard
+    deviation of the rank, how many moves up and down, and the largest rise
+    and fall between consecutive appearances.  One aggregation per game.
+    """
+    h = crawl_rank_history(spark, tables_dir)
+    change = F.col("rank_change")
+    return h.groupBy("game_id").agg(
+        F.count("rank").alias("n_ranked"),
+        F.avg("rank").alias("mean_rank"),
+        F.stddev_pop("rank").alias("rank_stddev"),
+        F.count_if(change > 0).cast("long").alias("n_rises"),
+        F.count_if(change < 0).cast("long").alias("n_falls"),
+        F.max(F.when(change > 0, change)).alias("largest_rise"),
+        (-F.min(F.when(change < 0, change))).alias("largest_fall"),
+    )
+
+
 def page_rank_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot games whose rank is missing or disagrees with their position, and repeated ranks."""
     games = page_games_scan(spark, tables_dir)

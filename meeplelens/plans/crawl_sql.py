@@ -108,3 +108,12 @@ SELECT key,
        WHEN t = 'ARRAY' THEN 'array' WHEN t = 'OBJECT' THEN 'object' ELSE 'other' END AS kind,
   count(*) AS n_elements, count(DISTINCT page_id) AS n_pages
 FROM typed GROUP BY 1, 2"""
+
+RANK_VOLATILITY_SQL = "WITH " + CRAWL_RANKS_CTE + """,
+h AS (
+  SELECT game_id, rank, lag(rank) OVER (PARTITION BY game_id ORDER BY crawl_id) - rank AS change FROM ranks
+)
+SELECT game_id, count(rank) AS n_ranked, avg(rank) AS mean_rank, stddev_pop(rank) AS rank_stddev,
+       count(*) FILTER (WHERE change > 0) AS n_rises, count(*) FILTER (WHERE change < 0) AS n_falls,
+       max(change) FILTER (WHERE change > 0) AS largest_rise, -min(change) FILTER (WHERE change < 0) AS largest_fall
+FROM h GROUP BY game_id"""
