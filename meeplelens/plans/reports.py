@@ -70,12 +70,13 @@ def run_reports(spark: SparkSession, tables_dir: str, run_dir: str, show: bool =
     folder already holds Spark's success marker, so a run stopped part-way
     and started again with the same ``run_dir`` continues from the last
     finished step.  Quarantined pages go to their own folder and never stop
-    the run.  Returns the stored game-mechanic table.
+    the run; page offsets without any well-formed fetch are listed in
+    ``missing_pages``.  Returns the stored game-mechanic table.
     """
     def step(name):
         return os.path.join(run_dir, name)
 
-    pending = [s for s in ("quarantine", "snapshot") if not step_done(spark, step(s))]
+    pending = [s for s in ("quarantine", "snapshot", "missing_pages") if not step_done(spark, step(s))]
     if pending:
         # Both steps need the body check; parse every body once for the run.
         checked = pages.checked_pages(tables.catalog_pages(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -83,6 +84,8 @@ def run_reports(spark: SparkSession, tables_dir: str, run_dir: str, show: bool =
             sinks.write_table(pages.quarantined_from_checked(checked), step("quarantine"))
         if "snapshot" in pending:
             sinks.write_table(pages.snapshot_from_checked(checked), step("snapshot"))
+        if "missing_pages" in pending:
+            sinks.write_table(pages.missing_from_checked(checked), step("missing_pages"))
         checked.unpersist()
     if not step_done(spark, step("game_mechanic")):
         snapshot = spark.read.parquet(step("snapshot"))
@@ -109,5 +112,5 @@ def run_reports(spark: SparkSession, tables_dir: str, run_dir: str, show: bool =
 
 
 def catalog_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A complete report run in a new run folder below the checkpoint root."""
-    return run_reports(spark, tables_dir, fresh_dir(spark, "catalog_report_run"), show=False)
+    """A complete report run in a new run folder below the checkpoint root, showing its reports."""
+    return run_reports(spark, tables_dir, fresh_dir(spark, "catalog_report_run"), show=True)

@@ -77,7 +77,10 @@ def landed_snapshot(pages: DataFrame) -> DataFrame:
 
 def skips_without_good_fetch(pages: DataFrame) -> DataFrame:
     """Page offsets none of whose fetches is well formed; they are not in the snapshot."""
-    checked = checked_pages(pages.select("skip", "page_id", "body"))
+    return missing_from_checked(checked_pages(pages.select("skip", "page_id", "body")))
+
+
+def missing_from_checked(checked: DataFrame) -> DataFrame:
     return (
         checked.groupBy("skip")
         .agg(

@@ -89,3 +89,25 @@ def test_catalog_merge_in_any_batches_equals_one_pass(spark, tiny_dir, scratch_d
     merged = {r.game_id: r for r in catalog.collect()}
     assert merged == full
     assert spark.read.parquet(landed).count() == records.select("record_id").distinct().count()
+
+
+def test_ranking_lifetime_merges_crawl_by_crawl(spark, small_dir):
+    from meeplelens.plans import crawl
+
+    ranks = crawl.crawl_game_ranks(spark, small_dir).checkpoint()
+    full = sorted(crawl.ranking_lifetime(ranks).collect())
+    crawls = sorted(r[0] for r in ranks.select("crawl_id").distinct().collect())
+    stored = crawl.ranking_lifetime(ranks.where(F.col("crawl_id") == crawls[0]))
+    for c in crawls[1:]:
+        stored = crawl.merge_ranking_lifetime(stored, ranks.where(F.col("crawl_id") == c)).checkpoint()
+    assert sorted(stored.collect()) == full
+
+
+def test_missing_pages_are_those_without_a_good_fetch(spark, small_dir):
+    from meeplelens.sources import pages, tables
+
+    raw = tables.catalog_pages(spark, small_dir)
+    missing = {r.skip for r in pages.skips_without_good_fetch(raw).collect()}
+    snap = {r.skip for r in pages.landed_snapshot(raw).collect()}
+    every = {r.skip for r in raw.select("skip").distinct().collect()}
+    assert missing == every - snap
