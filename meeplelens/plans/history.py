@@ -23,15 +23,23 @@ def _distinct(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
     return tables.game_records(spark, tables_dir).select("record_id", *cols).dropDuplicates(["record_id"])
 
 
-def price_runs(records: DataFrame) -> DataFrame:
+def _priced(records: DataFrame) -> DataFrame:
+    return records.select(
+        "game_id", "polled_at", "record_id", parse_price("price").alias("price_value")
+    ).where(F.col("price_value").isNotNull())
+
+
+def price_runs(records: DataFrame, keep_last: bool = False) -> DataFrame:
     """Maximal runs of unchanged parsed price per game, in (polled_at, record_id) order.
 
     Columns: game_id, price_value, valid_from, valid_to (start of the next
-    run, null for the last), n_records.
+    run, null for the last), n_records; with ``keep_last`` also the run's
+    last record (``last_polled_at``, ``last_record_id``) for later merges.
     """
-    priced = records.select(
-        "game_id", "polled_at", "record_id", parse_price("price").alias("price_value")
-    ).where(F.col("price_value").isNotNull())
+    return _runs_of(_priced(records), keep_last)
+
+
+def _runs_of(priced: DataFrame, keep_last: bool) -> DataFrame:
     order = ["polled_at", "record_id"]
     laid = layout(priced, ["game_id"], order)
     prev = previous_on_layout(laid, ["game_id"], order, ["price_value"])
@@ -44,17 +52,77 @@ def price_runs(records: DataFrame) -> DataFrame:
     )
     filled = last_seen_on_layout(starts, ["game_id"], order, "_start", "_run")
     runs = filled.groupBy("game_id", "_run").agg(
-        F.first("price_value").alias("price_value"), F.count(F.lit(1)).alias("n_records")
+        F.first("price_value").alias("price_value"),
+        F.count(F.lit(1)).alias("n_records"),
+        F.max(F.struct("polled_at", "record_id")).alias("_last"),
     ).select(
         "game_id", "price_value", F.col("_run.polled_at").alias("valid_from"),
         F.col("_run.record_id").alias("_from_id"), "n_records",
+        F.col("_last.polled_at").alias("last_polled_at"), F.col("_last.record_id").alias("last_record_id"),
     )
     # The next run's start, found as the previous run in reversed order.
     rev = runs.withColumn("_neg_t", -F.unix_micros("valid_from")).withColumn("_neg_id", -F.col("_from_id"))
     nxt = with_previous(rev, ["game_id"], ["_neg_t", "_neg_id"], ["valid_from"], prefix="next_")
-    return nxt.select(
-        "game_id", "price_value", "valid_from", F.col("next_valid_from").alias("valid_to"), "n_records"
+    cols = ["game_id", "price_value", "valid_from", F.col("next_valid_from").alias("valid_to"), "n_records"]
+    if keep_last:
+        cols += ["last_polled_at", "last_record_id", F.col("_from_id").alias("first_record_id")]
+    return nxt.select(*cols)
+
+
+def merge_price_history(stored: DataFrame, new_records: DataFrame, landed: DataFrame) -> DataFrame:
+    """Fold records not merged before into a stored price history.
+
+    ``stored`` is a history with run bookkeeping (``price_runs(...,
+    keep_last=True)``), ``landed`` the landed feed including the new records.
+    A game whose new records all follow its open run keeps its closed
+    intervals as stored: the open run is extended or closed and new runs
+    are appended.  Only a game that received a record older than the end of
+    its open run - which can split a closed interval - is recomputed from the
+    landed feed.  Returns the complete new history.
+    """
+    new = _priced(new_records)
+    first_new = new.groupBy("game_id").agg(F.min(F.struct("polled_at", "record_id")).alias("_first"))
+    open_runs = stored.where(F.col("valid_to").isNull()).select(
+        "game_id", F.struct(F.col("last_polled_at").alias("polled_at"), F.col("last_record_id").alias("record_id")).alias("_end"),
+        F.col("price_value").alias("_open_price"), F.col("valid_from").alias("_open_from"),
+        F.col("n_records").alias("_open_n"),
+    )
+    touched = first_new.join(open_runs, "game_id", "left")
+    late = touched.where(F.col("_end").isNotNull() & (F.col("_first") <= F.col("_end"))).select("game_id")
+    in_order = touched.join(late, "game_id", "left_anti")
+
+    # In-order games: runs over (the open run's last record, then the new records).
+    seeds = in_order.where(F.col("_end").isNotNull()).select(
+        "game_id", F.col("_end.polled_at").alias("polled_at"), F.col("_end.record_id").alias("record_id"),
+        F.col("_open_price").alias("price_value"),
+    )
+    fresh = _runs_of(new.join(in_order.select("game_id"), "game_id", "left_semi").unionByName(seeds), True)
+    info = in_order.select("game_id", "_end", "_open_from", "_open_n")
+    marked = fresh.join(info, "game_id", "left").withColumn(
+        "_continues",
+        F.coalesce(F.struct("valid_from", "first_record_id") == F.col("_end"), F.lit(False)),
     )
+    # The run starting at the seed continues the open run: same start, counts added.
+    continued = marked.where(F.col("_continues")).select(
+        "game_id", "price_value", F.col("_open_from").alias("valid_from"), "valid_to",
+        (F.col("_open_n") + F.col("n_records") - 1).alias("n_records"), "last_polled_at", "last_record_id",
+    )
+    appended = marked.where(~F.col("_continues")).select(*HISTORY_COLUMNS)
+    untouched_open = stored.where(F.col("valid_to").isNull()).join(in_order.select("game_id"), "game_id", "left_anti")
+    untouched_open = untouched_open.join(late, "game_id", "left_anti")
+    closed_kept = stored.join(late, "game_id", "left_anti").where(F.col("valid_to").isNotNull())
+
+    recomputed = _runs_of(_priced(landed.join(late, "game_id", "left_semi")), True)
+    return (
+        closed_kept.select(*HISTORY_COLUMNS)
+        .unionByName(untouched_open.select(*HISTORY_COLUMNS))
+        .unionByName(continued.select(*HISTORY_COLUMNS))
+        .unionByName(appended)
+        .unionByName(recomputed.select(*HISTORY_COLUMNS))
+    )
+
+
+HISTORY_COLUMNS = ["game_id", "price_value", "valid_from", "valid_to", "n_records", "last_polled_at", "last_record_id"]
 
 
 def price_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,6 @@ def data_root() -> str:
 def spark():
     from pyspark.sql import SparkSession
 
-    scratch = tempfile.mkdtemp(prefix="meeplelens-tests-")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("meeplelens-tests")
@@ -30,11 +29,15 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    # Use the session's checkpoint folder; only a session without one gets a scratch folder.
+    configured = session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()
+    if configured:
+        session.sparkContext.setCheckpointDir(configured)
+    else:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="meeplelens-tests-"))
     yield session
     session.stop()
 

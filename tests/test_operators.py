@@ -111,3 +111,28 @@ def test_missing_pages_are_those_without_a_good_fetch(spark, small_dir):
     snap = {r.skip for r in pages.landed_snapshot(raw).collect()}
     every = {r.skip for r in raw.select("skip").distinct().collect()}
     assert missing == every - snap
+
+
+def test_price_history_merges_batches_in_arrival_order(spark, small_dir, scratch_dir):
+    from meeplelens.plans import history
+    from meeplelens.sources import records as rec
+    from meeplelens.sources.tables import game_records
+
+    records = game_records(spark, small_dir)
+    full = sorted(history.price_runs(rec.distinct_records(records)).collect())
+    landed_path = os.path.join(scratch_dir, "landed")
+    bounds = records.agg(F.min("received_at"), F.max("received_at")).first()
+    span = (bounds[1] - bounds[0]) / 4
+    stored = None
+    for i in range(4):
+        lo = bounds[0] + span * i
+        part = records.where((F.col("received_at") >= lo) & ((F.col("received_at") < lo + span) | F.lit(i == 3)))
+        new = rec.land_records(part, landed_path)
+        landed = spark.read.parquet(landed_path)
+        if stored is None:
+            stored = history.price_runs(new, keep_last=True).select(*history.HISTORY_COLUMNS)
+        else:
+            stored = history.merge_price_history(stored, new, landed)
+        stored = stored.checkpoint()
+    got = sorted(stored.select("game_id", "price_value", "valid_from", "valid_to", "n_records").collect())
+    assert got == full
