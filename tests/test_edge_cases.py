@@ -168,3 +168,45 @@ def test_csv_report_quotes_and_replaces(spark, scratch_dir):
     sinks.write_csv_report(first.limit(1), path)
     text = "".join(open(os.path.join(path, f)).read() for f in sorted(os.listdir(path)) if f.endswith(".csv"))
     assert text.strip() == '"Cut, Choose",3'
+
+
+def test_page_files_round_trip(spark, tiny_dir, scratch_dir):
+    from meeplelens.sources import tables
+    from meeplelens.sources.files import pages_from_files
+
+    snapshot = landed_snapshot(tables.catalog_pages(spark, tiny_dir)).collect()
+    folder = os.path.join(scratch_dir, "pages")
+    os.makedirs(folder)
+    import json
+
+    for i, r in enumerate(snapshot):
+        # Every other page is stored pretty-printed over many lines.
+        body = json.dumps(json.loads(r.body), indent=1) if i % 2 else r.body
+        with open(os.path.join(folder, f"{r.skip}_to_{r.skip + 100}"), "w", encoding="utf-8") as fh:
+            fh.write(body)
+    from_files = scan_games(landed_snapshot(pages_from_files(spark, folder)))
+    from_table = scan_games(landed_snapshot(tables.catalog_pages(spark, tiny_dir)))
+    assert sorted(from_files.collect()) == sorted(from_table.collect())
+
+
+def test_mechanics_document(spark, scratch_dir):
+    from meeplelens.sources.files import mechanics_from_document
+
+    path = os.path.join(scratch_dir, "mechanics.json")
+    # A made-up dictionary document spread over several lines, as such files usually are.
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('{"mechanics": [\n {"id": "a1", "name": "Cut, Choose", "url": "u"},\n'
+                 ' {"id": "b2", "name": "CLue"},\n {"id": "c3", "name": "Clue", "url": null}\n]}\n')
+    dim = mechanics_dimension(mechanics_from_document(spark, path))
+    assert sorted((r.mechanic_id, r.name) for r in dim.collect()) == [("a1", "Cut, Choose"), ("b2", "CLue"), ("c3", "Clue")]
+
+
+def test_catalog_views_answer_sql(spark, tiny_dir):
+    from meeplelens.plans.reports import mechanic_popularity
+    from meeplelens.plans.views import register_catalog_views
+
+    register_catalog_views(spark, tiny_dir)
+    via_sql = spark.sql("SELECT mechanics, count(*) AS count FROM game_mechanic GROUP BY mechanics").collect()
+    assert sorted(via_sql) == sorted(mechanic_popularity(spark, tiny_dir).collect())
+    names = spark.sql("SELECT mechanic_name(mechanic_id) AS n, mechanics FROM record_game_mechanic").collect()
+    assert all(r.n == r.mechanics for r in names)
