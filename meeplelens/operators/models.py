@@ -104,6 +104,6 @@ def rating_predictor(train: DataFrame, label: str = "label") -> Pipeline:
     """A gradient-boosted tree pipeline over numeric attributes and the mechanic set."""
     mech = CountVectorizer(inputCol="items", outputCol="_mech", binary=True, minDF=2.0)
     assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, "_mech"], outputCol="_features", handleInvalid="keep")
-    gbt = GBTRegressor(featuresCol="_features", labelCol=label, predictionCol="predicted", maxIter=60, maxDepth=4,
-                       stepSize=0.1, seed=11)
+    gbt = GBTRegressor(featuresCol="_features", labelCol=label, predictionCol="predicted", maxIter=30, maxDepth=4,
+                       stepSize=0.15, seed=11)
     return Pipeline(stages=[mech, assembler, gbt])
