@@ -26,6 +26,7 @@ def local_session(app: str = "meeplelens", cores: int = 8, shuffle_partitions: i
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "16g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
