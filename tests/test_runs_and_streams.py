@@ -92,3 +92,20 @@ def test_incremental_popularity_ignores_older_fetches(spark, tiny_dir, scratch_d
     from meeplelens.plans.reports import mechanic_popularity
 
     assert got == sorted(mechanic_popularity(spark, tiny_dir).collect())
+
+
+def test_watch_windows_survive_restarts(spark, tiny_dir, scratch_dir):
+    from meeplelens.streaming import watch
+    from meeplelens.streaming.streaming_sql import WATCH_HOURLY_STREAM_SQL
+    from tests.compare import duck, rows_of_duck, rows_of_spark
+
+    records = tables.game_records(spark, tiny_dir)
+    parts = _split_by_arrival(spark, records, "received_at", os.path.join(scratch_dir, "parts"), parts=3)
+    inbox = os.path.join(scratch_dir, "inbox")
+    os.makedirs(inbox)
+    root, ck = os.path.join(scratch_dir, "windows"), os.path.join(scratch_dir, "ck")
+    for part in parts:
+        _land(part, inbox)
+        watch.run_watch_hourly(tables.stream_folder(spark, inbox, records.schema, max_files=1), root, ck).awaitTermination()
+    got = rows_of_spark(read_latest_version(spark, root, watch.WATCH_HOURLY))
+    assert got == rows_of_duck(duck(tiny_dir), WATCH_HOURLY_STREAM_SQL)
