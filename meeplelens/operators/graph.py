@@ -20,13 +20,15 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
              max_iter: int = 200, check_every: int = 5) -> DataFrame:
     """Weighted PageRank of undirected edges ``(a, b, w)`` over ``nodes(node)``.
 
     A node spreads its score over its edges in proportion to weight; nodes
-    without edges spread theirs evenly over all nodes.  Iterates until the
-    largest change is below ``tol``.  Columns: node, score, degree.
+    without edges spread theirs evenly over all nodes.  Starts from the
+    weighted-degree distribution (the undamped answer for an undirected
+    graph) and iterates until the largest change is below ``tol``.
+    Columns: node, score, degree.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
@@ -34,9 +36,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     out_w = directed.groupBy("src").agg(F.sum("w").alias("total_w"), F.count(F.lit(1)).alias("degree"))
     trans = directed.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")).checkpoint()
     base = nodes.select("node").distinct().join(out_w.withColumnRenamed("src", "node"), "node", "left")
-    base = base.select("node", F.coalesce("degree", F.lit(0)).alias("degree")).checkpoint()
-    m = base.agg(F.count(F.lit(1)).alias("M"))
-    score = attach_row(base, m).select("node", "degree", "M", (F.lit(1.0) / F.col("M")).alias("score")).checkpoint()
+    base = base.select(
+        "node", F.coalesce("degree", F.lit(0)).alias("degree"), F.coalesce("total_w", F.lit(0.0)).alias("total_w")
+    ).checkpoint()
+    m = base.agg(F.count(F.lit(1)).alias("M"), F.sum("total_w").alias("all_w"))
+    start = (1 - damping) / F.col("M") + damping * F.when(
+        F.col("all_w") > 0, F.col("total_w") / F.col("all_w")
+    ).otherwise(F.lit(1.0) / F.col("M"))
+    score = attach_row(base, m).select("node", "degree", "M", start.alias("score")).checkpoint()
     for i in range(max_iter):
         flow = score.join(trans, score["node"] == trans["src"]).groupBy("dst").agg(
             F.sum(F.col("score") * F.col("p")).alias("inflow")
