@@ -109,3 +109,33 @@ def test_watch_windows_survive_restarts(spark, tiny_dir, scratch_dir):
         watch.run_watch_hourly(tables.stream_folder(spark, inbox, records.schema, max_files=1), root, ck).awaitTermination()
     got = rows_of_spark(read_latest_version(spark, root, watch.WATCH_HOURLY))
     assert got == rows_of_duck(duck(tiny_dir), WATCH_HOURLY_STREAM_SQL)
+
+
+def test_closed_watch_windows_are_final(spark, tiny_dir, scratch_dir):
+    from meeplelens.streaming import watch
+
+    records = tables.game_records(spark, tiny_dir)
+    parts = _split_by_arrival(spark, records, "received_at", os.path.join(scratch_dir, "parts"), parts=3)
+    inbox = os.path.join(scratch_dir, "inbox")
+    os.makedirs(inbox)
+    out = os.path.join(scratch_dir, "closed")
+    for part in parts:
+        _land(part, inbox)
+        watch.run_closed_watch_windows(tables.stream_folder(spark, inbox, records.schema, max_files=1), out).awaitTermination()
+    closed = spark.read.parquet(os.path.join(out, "closed"))
+    complete = {(r.game_id, r.window_start): r for r in record_windows(spark, tiny_dir)}
+    rows = closed.collect()
+    assert rows
+    assert len(rows) == len({(r.game_id, r.window_start) for r in rows})
+    assert all(complete[(r.game_id, r.window_start)] == r for r in rows)
+
+
+def record_windows(spark, tiny_dir):
+    from meeplelens.streaming.streaming_sql import WATCH_HOURLY_STREAM_SQL
+    from tests.compare import duck
+
+    from pyspark.sql import Row
+
+    con = duck(tiny_dir)
+    cols = [d[0] for d in con.execute(WATCH_HOURLY_STREAM_SQL).description]
+    return [Row(**dict(zip(cols, r))) for r in con.execute(WATCH_HOURLY_STREAM_SQL).fetchall()]
