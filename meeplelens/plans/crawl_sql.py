@@ -26,7 +26,7 @@ SELECT crawl_id,
   (SELECT count(*) FROM per_skip p WHERE p.crawl_id = c.crawl_id AND p.fetches > 1) AS n_retried_skips,
   count(*) FILTER (WHERE landed_at > fetched_at + INTERVAL 1 HOUR) AS n_late,
   min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch,
-  coalesce((SELECT sum(n_games) FROM newest n WHERE n.crawl_id = c.crawl_id AND n.rn = 1), 0) AS n_games
+  CAST(coalesce((SELECT sum(n_games) FROM newest n WHERE n.crawl_id = c.crawl_id AND n.rn = 1), 0) AS BIGINT) AS n_games
 FROM c GROUP BY crawl_id"""
 
 FAILED_PAGE_REFETCH_PLAN_SQL = "WITH " + CHECKED_FETCHES_CTE + """,
