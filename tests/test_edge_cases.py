@@ -210,3 +210,35 @@ def test_catalog_views_answer_sql(spark, tiny_dir):
     assert sorted(via_sql) == sorted(mechanic_popularity(spark, tiny_dir).collect())
     names = spark.sql("SELECT mechanic_name(mechanic_id) AS n, mechanics FROM record_game_mechanic").collect()
     assert all(r.n == r.mechanics for r in names)
+
+
+def test_record_rules_on_odd_rows(spark):
+    from meeplelens.sources.records import rule_violations
+
+    t = T0
+    later = T0 + dt.timedelta(minutes=5)
+    # Made-up records: each row breaks the rules named in its game id, nulls break none.
+    rows = [
+        (1, "clean", t, later, "Ash", 3, 1, 4, 30, 45, "19.99", 4.0),
+        (2, "players+playtime", t, later, "Elm", 2, 5, 2, 90, 30, "19.99", 4.0),
+        (3, "rating_nan", t, later, "Fir", 2, 1, 2, 10, 20, "9", float("nan")),
+        (4, "rating_high+price", t, later, "Gum", 2, 1, 2, 10, 20, "n/a", 5.5),
+        (5, "rank+name", t, later, " \t ", 0, 1, 2, 10, 20, "", 1.0),
+        (6, "received_early+noname", later, t, None, 4, 1, 2, 10, 20, "NaN", 0.0),
+        (7, "all_null", t, later, "Ivy", None, None, None, None, None, None, None),
+        (7, "all_null", t, later, "Ivy", None, None, None, None, None, None, None),
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "record_id long, game_id string, polled_at timestamp, received_at timestamp, name string, rank long, "
+        "min_players long, max_players long, min_playtime long, max_playtime long, price string, "
+        "average_user_rating double",
+    )
+    got = sorted((r.record_id, r.rule) for r in rule_violations(df).collect())
+    assert got == [
+        (2, "players_order"), (2, "playtime_order"),
+        (3, "rating_range"),
+        (4, "price_unparsable"), (4, "rating_range"),
+        (5, "missing_name"), (5, "price_unparsable"), (5, "rank_range"),
+        (6, "missing_name"), (6, "price_unparsable"), (6, "received_before_poll"),
+    ]
