@@ -1,4 +1,4 @@
-"""Jobs that judge crawls of the ranking and follow games across crawls."""
+"""Jobs that assess crawls of the ranking and follow games across crawls."""
 
 from __future__ import annotations
 
