@@ -82,3 +82,17 @@ def list_versions(spark: SparkSession, root: str) -> list[int]:
             if step_done(spark, folder):
                 out.append(int(name.split("=", 1)[1]))
     return sorted(out)
+
+
+def list_subdirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the sub-folders of ``path`` whose name starts with ``prefix``."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(
+        s.getPath().getName()
+        for s in fs.listStatus(hpath)
+        if s.isDirectory() and s.getPath().getName().startswith(prefix)
+    )

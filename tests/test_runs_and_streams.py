@@ -16,7 +16,7 @@ from meeplelens.sources import tables
 from meeplelens.streaming import catalog as sc
 from meeplelens.streaming import pages as sp
 from meeplelens.streaming import popularity as spop
-from meeplelens.sinks import read_latest_version
+from meeplelens.sinks import read_buckets, read_latest_version
 
 
 def _split_by_arrival(spark, df, order_col, folder, parts=4):
@@ -73,8 +73,9 @@ def test_catalog_upsert_survives_restarts(spark, tiny_dir, scratch_dir):
     for part in parts:
         _land(part, inbox)
         sc.run_catalog_upsert(tables.stream_folder(spark, inbox, records.schema, max_files=2), root, ck).awaitTermination()
-    got = sorted(read_latest_version(spark, root).select(*rec.CATALOG_COLUMNS).collect())
-    assert got == sorted(record_jobs.current_game_catalog(spark, tiny_dir).collect())
+    want = record_jobs.current_game_catalog(spark, tiny_dir)
+    got = sorted(read_buckets(spark, root, want.schema).select(*rec.CATALOG_COLUMNS).collect())
+    assert got == sorted(want.collect())
 
 
 def test_incremental_popularity_ignores_older_fetches(spark, tiny_dir, scratch_dir):
@@ -139,3 +140,18 @@ def record_windows(spark, tiny_dir):
     con = duck(tiny_dir)
     cols = [d[0] for d in con.execute(WATCH_HOURLY_STREAM_SQL).description]
     return [Row(**dict(zip(cols, r))) for r in con.execute(WATCH_HOURLY_STREAM_SQL).fetchall()]
+
+
+def test_bucket_upsert_rewrites_only_touched_buckets(spark, scratch_dir):
+    from meeplelens.sinks import upsert_buckets
+
+    root = os.path.join(scratch_dir, "table")
+    first = spark.createDataFrame([(f"g{i}", i) for i in range(200)], "game_id string, v long")
+    upsert_buckets(first, 0, root, ["game_id"], buckets=16)
+    change = spark.createDataFrame([("g7", 700), ("new", 1)], "game_id string, v long")
+    upsert_buckets(change, 1, root, ["game_id"], buckets=16)
+    upsert_buckets(change.limit(0), 1, root, ["game_id"], buckets=16)
+    written = [d for d in os.listdir(os.path.join(root, "version=1")) if d.startswith("bucket=")]
+    assert 1 <= len(written) <= 2
+    got = dict((r.game_id, r.v) for r in read_buckets(spark, root, first.schema).collect())
+    assert got == {**{f"g{i}": i for i in range(200)}, "g7": 700, "new": 1}
