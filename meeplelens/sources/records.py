@@ -180,3 +180,23 @@ def merge_catalog(current: DataFrame | None, new_records: DataFrame) -> DataFram
     return merged.select("game_id", *[F.col(f"w.{c}").alias(c) for c in fields], F.col("n_records").cast("long")).select(
         *CATALOG_COLUMNS
     )
+
+
+def merge_catalog_table(new_records: DataFrame, batch_id: int, root: str, buckets: int = 64) -> None:
+    """Merge records not seen before into the stored catalog at ``root``.
+
+    Only the hash buckets holding the batch's games are read and rewritten
+    (as version ``batch_id``), so a merge costs what its batch touches, not
+    the whole catalog.  Feed it the output of ``land_records`` so no record
+    is merged twice; rerunning a finished ``batch_id`` changes nothing.
+    """
+    from meeplelens import sinks
+
+    spark = new_records.sparkSession
+    fresh_keys = new_records.select("game_id").distinct()
+    touched = [r[0] for r in fresh_keys.select(sinks.bucket_of(["game_id"], buckets)).distinct().collect()]
+    schema = current_catalog(new_records.limit(0)).schema
+    stored = sinks.read_buckets(spark, root, schema, only=touched).join(fresh_keys, "game_id", "left_semi")
+    changed = merge_catalog(stored, new_records).persist()
+    sinks.upsert_buckets(changed, batch_id, root, ["game_id"], buckets)
+    changed.unpersist()

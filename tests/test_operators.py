@@ -136,3 +136,16 @@ def test_price_history_merges_batches_in_arrival_order(spark, small_dir, scratch
         stored = stored.checkpoint()
     got = sorted(stored.select("game_id", "price_value", "valid_from", "valid_to", "n_records").collect())
     assert got == full
+
+
+def test_stored_catalog_merge_touches_only_its_buckets(spark, tiny_dir, scratch_dir):
+    from meeplelens.sinks import read_buckets
+
+    records = game_records(spark, tiny_dir)
+    full = rec.current_catalog(records)
+    landed, root = os.path.join(scratch_dir, "landed"), os.path.join(scratch_dir, "catalog")
+    parts = records.randomSplit([1.0, 1.0, 1.0], seed=9)
+    for batch_id, part in enumerate([parts[1], parts[2], parts[0], parts[2]]):
+        rec.merge_catalog_table(rec.land_records(part, landed), batch_id, root)
+    got = sorted(read_buckets(spark, root, full.schema).collect())
+    assert got == sorted(full.collect())
