@@ -97,6 +97,33 @@ def previous_on_layout(laid: DataFrame, keys: list[str], order: list[str], value
     return out.drop("_first_in_part", "_carry")
 
 
+def next_on_layout(laid: DataFrame, keys: list[str], order: list[str], values: list[str],
+                   prefix: str = "next_") -> DataFrame:
+    """Values of the next row of the same key, over rows laid out by ``layout``.
+
+    The mirror of ``previous_on_layout``: the last row of a key in a
+    partition takes the first row of the nearest later partition holding it.
+    """
+    local_w = Window.partitionBy(PID, *keys).orderBy(*_order_cols(order))
+    out = laid
+    for v in values:
+        out = out.withColumn(prefix + v, F.lead(v).over(local_w))
+    last_w = Window.partitionBy(PID, *keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    out = out.withColumn("_last_in_part", F.row_number().over(last_w) == 1)
+    first = laid.groupBy(PID, *keys).agg(
+        F.min(F.struct(*_order_struct_fields(order), *[F.col(v).alias(v) for v in values])).alias("_first")
+    )
+    carry_w = Window.partitionBy(*keys).orderBy(PID)
+    boundary = first.select(PID, *keys, F.lead("_first").over(carry_w).alias("_carry"))
+    out = _join_on_partition_keys(out, boundary, keys)
+    for v in values:
+        out = out.withColumn(
+            prefix + v,
+            F.when(F.col("_last_in_part"), F.col(f"_carry.{v}")).otherwise(F.col(prefix + v)),
+        )
+    return out.drop("_last_in_part", "_carry")
+
+
 def _order_struct_fields(order: list[str]) -> list[Column]:
     return [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
 

@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meeplelens.functions.columns import clean_name, fold_name, parse_price, utc_day
-from meeplelens.operators.ordered import last_seen_on_layout, layout, previous_on_layout, with_previous
+from meeplelens.operators.ordered import (
+    last_seen_on_layout,
+    layout,
+    next_on_layout,
+    previous_on_layout,
+    with_previous,
+)
 from meeplelens.sources import tables
 
 HOUR_MICROS = 3_600_000_000
@@ -43,7 +49,8 @@ def _runs_of(priced: DataFrame, keep_last: bool) -> DataFrame:
     order = ["polled_at", "record_id"]
     laid = layout(priced, ["game_id"], order)
     prev = previous_on_layout(laid, ["game_id"], order, ["price_value"])
-    starts = prev.withColumn(
+    both = next_on_layout(prev, ["game_id"], order, ["polled_at"])
+    starts = both.withColumn(
         "_start",
         F.when(
             F.col("prev_price_value").isNull() | (F.col("prev_price_value") != F.col("price_value")),
@@ -51,22 +58,23 @@ def _runs_of(priced: DataFrame, keep_last: bool) -> DataFrame:
         ),
     )
     filled = last_seen_on_layout(starts, ["game_id"], order, "_start", "_run")
+    # A run ends where the next record starts the next run: valid_to is the
+    # polled_at of the record after the run's last record.
     runs = filled.groupBy("game_id", "_run").agg(
         F.first("price_value").alias("price_value"),
         F.count(F.lit(1)).alias("n_records"),
-        F.max(F.struct("polled_at", "record_id")).alias("_last"),
-    ).select(
-        "game_id", "price_value", F.col("_run.polled_at").alias("valid_from"),
-        F.col("_run.record_id").alias("_from_id"), "n_records",
-        F.col("_last.polled_at").alias("last_polled_at"), F.col("_last.record_id").alias("last_record_id"),
+        F.max(F.struct("polled_at", "record_id", "next_polled_at")).alias("_last"),
     )
-    # The next run's start, found as the previous run in reversed order.
-    rev = runs.withColumn("_neg_t", -F.unix_micros("valid_from")).withColumn("_neg_id", -F.col("_from_id"))
-    nxt = with_previous(rev, ["game_id"], ["_neg_t", "_neg_id"], ["valid_from"], prefix="next_")
-    cols = ["game_id", "price_value", "valid_from", F.col("next_valid_from").alias("valid_to"), "n_records"]
+    cols = [
+        "game_id", "price_value", F.col("_run.polled_at").alias("valid_from"),
+        F.col("_last.next_polled_at").alias("valid_to"), "n_records",
+    ]
     if keep_last:
-        cols += ["last_polled_at", "last_record_id", F.col("_from_id").alias("first_record_id")]
-    return nxt.select(*cols)
+        cols += [
+            F.col("_last.polled_at").alias("last_polled_at"), F.col("_last.record_id").alias("last_record_id"),
+            F.col("_run.record_id").alias("first_record_id"),
+        ]
+    return runs.select(*cols)
 
 
 def merge_price_history(stored: DataFrame, new_records: DataFrame, landed: DataFrame) -> DataFrame:

@@ -149,3 +149,18 @@ def test_stored_catalog_merge_touches_only_its_buckets(spark, tiny_dir, scratch_
         rec.merge_catalog_table(rec.land_records(part, landed), batch_id, root)
     got = sorted(read_buckets(spark, root, full.schema).collect())
     assert got == sorted(full.collect())
+
+
+def test_next_on_layout_matches_pandas(spark):
+    from meeplelens.operators.ordered import layout, next_on_layout
+
+    rows = _rows(11)
+    df = spark.createDataFrame(rows, "k string, t long, id long, v long")
+    got = next_on_layout(layout(df, ["k"], ["t", "id"], partitions=13), ["k"], ["t", "id"], ["v", "id"])
+    got = {r.id: (r.next_v, r.next_id) for r in got.collect()}
+    pdf = pd.DataFrame(rows, columns=["k", "t", "id", "v"]).sort_values(["k", "t", "id"])
+    pdf["nv"] = pdf.groupby("k")["v"].shift(-1)
+    pdf["ni"] = pdf.groupby("k")["id"].shift(-1)
+    for r in pdf.itertuples():
+        want = (None if pd.isna(r.nv) else int(r.nv), None if pd.isna(r.ni) else int(r.ni))
+        assert got[r.id] == want
