@@ -63,25 +63,30 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     return score.select("node", "score", F.col("degree").cast("long").alias("degree"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Label every node with the smallest node of its component (min-label propagation).
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node of ``nodes(node)`` with the smallest node that ``edges(a, b)`` connect it to.
 
-    Columns: node, component.
+    Links are contracted into stars: in turn, every node's larger and smaller
+    neighbours are linked to the smallest one it knows.  Distances shrink in
+    each pass, so a few passes settle long chains too; it ends when a pass
+    changes no link.  Columns: node, component.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    directed = _both_directions(edges.withColumn("w", F.lit(1))).select("src", "dst").checkpoint()
-    labels = nodes.select("node").distinct().withColumn("component", F.col("node")).checkpoint()
-    for _ in range(max_iter):
-        offered = labels.join(directed, labels["node"] == directed["src"]).groupBy("dst").agg(
-            F.min("component").alias("offer")
-        )
-        nxt = labels.join(offered, labels["node"] == offered["dst"], "left").select(
-            "node", F.col("component").alias("old"),
-            F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component"),
-        ).checkpoint()
-        changed = nxt.where(F.col("component") != F.col("old")).limit(1).count()
-        labels = nxt.drop("old")
-        if changed == 0:
+    checkpoint_root(nodes.sparkSession)
+    links = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct()
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        low = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+        larger = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+        larger = larger.checkpoint()
+        low = larger.groupBy("u").agg(F.min("v").alias("low"))
+        links = larger.join(low, "u").where("v > low").select(F.col("v").alias("u"), F.col("low").alias("v")).unionByName(
+            low.withColumnRenamed("low", "v")
+        ).distinct().checkpoint()
+        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if now == before:
             break
-    return labels
+        before = now
+    return nodes.select("node").distinct().join(links, F.col("node") == F.col("u"), "left").select(
+        "node", F.coalesce("v", "node").alias("component")
+    )
