@@ -23,7 +23,7 @@ from meeplelens.llm.text_bytes import SubstringHashes, pieces
 from meeplelens.session import checkpoint_root
 
 LENGTH = 200
-ANCHOR = 32
+ANCHOR = 20
 SHARD_BYTES = 1 << 20
 SPLIT_REGIONS = 1000
 
@@ -163,6 +163,61 @@ def _regions(rows: DataFrame, length: int) -> DataFrame:
     return rows.mapInArrow(cut, "row long, start int, n int, anchor long, region long")
 
 
+def _shared_anchors(regions: DataFrame) -> DataFrame:
+    """Anchors that occur more than once, and how often.
+
+    Each task sends its anchors in one list per partition of the next stage,
+    which takes a third of the room that rows would.
+    """
+    parts = int(regions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        anchors = np.sort(np.concatenate([np.zeros(0, np.int64), *(b.column(0).to_numpy() for b in batches)]))
+        first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1])[:len(anchors)])
+        anchors, uses = anchors[first], np.diff(np.append(first, len(anchors)))
+        part = anchors % parts
+        for k in np.unique(part):
+            own = part == k
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k]), pa.array([anchors[own].tobytes()], pa.binary()),
+                 pa.array([np.minimum(uses[own], 1 << 30).astype(np.int32).tobytes()], pa.binary())],
+                ["part", "anchors", "uses"])
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [r for b in batches for r in b.to_pylist()]
+        anchors = np.frombuffer(b"".join(r["anchors"] for r in rows), np.int64)
+        known, index = np.unique(anchors, return_inverse=True)
+        uses = np.bincount(index, np.frombuffer(b"".join(r["uses"] for r in rows), np.int32), len(known)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(known[uses > 1]), pa.array(uses[uses > 1])], ["anchor", "uses"])
+
+    dealt = regions.select("anchor").mapInArrow(deal, "part long, anchors binary, uses binary")
+    return dealt.repartition(parts, "part").mapInArrow(count, "anchor long, uses long")
+
+
+def _packed_texts(rows: DataFrame) -> DataFrame:
+    """row, doc_id, size and the compressed text, which is what joins have to move."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for batch, data, bounds in pieces(batches):
+            packed = [codec.compress(data[a:b].tobytes(), asbytes=True) for a, b in zip(bounds, bounds[1:], strict=False)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(np.diff(bounds)), pa.array(packed, pa.binary())],
+                ["row", "doc_id", "size", "packed"])
+
+    return rows.select("row", F.col("doc_id").cast("long"), "text").mapInArrow(
+        pack, "row long, doc_id long, size long, packed binary")
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, dict]]:
+    """The bytes of each text, and its row."""
+    codec = pa.Codec("zstd")
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = {name: batch.column(k)[i].as_py() for k, name in enumerate(batch.schema.names)}
+            yield np.frombuffer(codec.decompress(row["packed"], row["size"], asbytes=True), np.uint8), row
+
+
 def _shard_repeats(length: int):
     """Sort shards and return which starts repeat; for split anchors, also hashes of each text's strings."""
 
@@ -221,8 +276,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     regions = _regions(rows.select("row", "text"), length)
-    shared = regions.groupBy("anchor").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
-    found = regions.join(shared, "anchor").checkpoint()
+    found = regions.join(_shared_anchors(regions), "anchor").checkpoint()
     distinct = found.groupBy("anchor", "region").agg(
         F.count(F.lit(1)).alias("copies"), F.max("uses").alias("uses"), F.min(F.struct("row", "start", "n")).alias("at"))
     salt = F.pmod("region", F.ceil(F.col("uses") / SPLIT_REGIONS))
@@ -232,12 +286,13 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ("shard", "anchor", "region", "copies", "split")
-        for batch, data, bounds in pieces(batches):
-            out = [[part[c] for c in names] + [data[a + part["start"]:a + part["start"] + part["n"] + length - 1].tobytes()]
-                   for a, parts in zip(bounds.tolist(), batch.column(1).to_pylist(), strict=False) for part in parts]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)], [*names, "text"])
+        for text, row in _unpacked(batches):
+            strings = [text[p["start"]:p["start"] + p["n"] + length - 1].tobytes() for p in row["parts"]]
+            yield pa.RecordBatch.from_arrays([pa.array([p[c] for p in row["parts"]]) for c in names] + [pa.array(strings)],
+                                             [*names, "text"])
 
-    texts = rows.select("row", "text").join(wanted, "row").select("text", "parts").mapInArrow(
+    packed = _packed_texts(rows)
+    texts = packed.join(wanted, "row").select("size", "packed", "parts").mapInArrow(
         extract, "shard long, anchor long, region long, copies long, split boolean, text binary")
     solved = texts.repartition("shard").sortWithinPartitions("shard").mapInArrow(
         _shard_repeats(length), "anchor long, region long, again binary, strings array<long>").checkpoint()
@@ -252,18 +307,25 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         F.collect_list(F.struct("start", "n", "again", "elsewhere")).alias("parts"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, bounds in pieces(batches):
-            counts, kept = np.zeros((3, batch.num_rows), np.int64), []
-            for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
-                text, gone = data[a:b], np.zeros(b - a, bool)
-                if batch.column(2)[i].is_valid:
-                    gone = _covered(text, batch.column(2)[i].as_py(), length)
-                counts[:, i] = len(text), gone.sum(), (gone & ~np.append(False, gone[:-1])[:len(gone)]).sum()
-                kept.append(text[~gone].tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, counts), pa.array(kept, pa.binary())],
-                                             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    return rows.join(by_row, "row", "left").select(F.col("doc_id").cast("long"), "text", "parts").mapInArrow(
+        out: list[tuple] = []
+        size = 0
+        for text, row in _unpacked(batches):
+            gone = _covered(text, row["parts"] or [], length)
+            spans = np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)
+            out.append((row["doc_id"], len(text), int(gone.sum()), spans, text[~gone].tobytes()))
+            size += len(text)
+            if size > SHARD_BYTES:
+                yield table(out)
+                out, size = [], 0
+        if out:
+            yield table(out)
+
+    def table(out: list[tuple]) -> pa.RecordBatch:
+        *numbers, kept = zip(*out, strict=True)
+        return pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in numbers), pa.array(kept, pa.binary())],
+                                          ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+
+    return packed.join(by_row, "row", "left").select("doc_id", "size", "packed", "parts").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
