@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from meeplelens.session import checkpoint_root
 LENGTH = 200
 ANCHOR = 20
 SHARD_BYTES = 1 << 20
-SPLIT_REGIONS = 1000
+SPLIT_REGIONS = 10_000
 
 _SYMBOLS = 7  # of 9 bits each, in one integer
 
@@ -41,13 +42,13 @@ def _packed(symbols: np.ndarray) -> np.ndarray:
     return out
 
 
-def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """Starts of all suffixes in order; end marks (0) differ from each other and come first.
+def suffix_array(packed: np.ndarray) -> np.ndarray:
+    """Starts of all suffixes in order, from ``_packed`` symbols; end marks differ from each other and come first.
 
     Groups of suffixes that are equal so far are refined by the ranks of what
     follows, which doubles the compared length each time.
     """
-    n, packed = len(symbols), _packed(symbols)
+    n = len(packed)
     order = np.argsort(packed, kind="stable")
     sorted_ = packed[order]
     first = np.ones(n, bool)
@@ -61,7 +62,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
             return order
         suffixes = order[at]
         key = rank[suffixes] * (n + 1) + rank[np.minimum(suffixes + h, n - 1)]
-        by_key = np.argsort(key, kind="stable")
+        by_key = np.argsort(key)
         order[at], key = suffixes[by_key], key[by_key]
         new = np.ones(len(at), bool)
         new[1:] = key[1:] != key[:-1]
@@ -70,13 +71,13 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
         h *= 2
 
 
-def common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
+def common_prefixes(symbols: np.ndarray, packed: np.ndarray, order: np.ndarray) -> np.ndarray:
     """For each place in ``order``, how many symbols its suffix shares with the one before.
 
     In text order the length falls by one from a suffix to the next if the
     symbols before both neighbours are equal, so only the others are compared.
     """
-    n, packed = len(symbols), _packed(symbols)
+    n = len(symbols)
     before = np.empty(n, np.int64)
     before[order[1:]], before[order[0]] = order[:-1], -1
     place = np.arange(n)
@@ -110,8 +111,9 @@ def repeated_starts(texts: list[bytes], weights: np.ndarray, length: int) -> lis
     inside = np.ones(ends[-1], bool)
     inside[ends - 1] = False
     symbols[inside] = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64) + 1
-    order = suffix_array(symbols)
-    long_ = common_prefixes(symbols, order) >= length
+    packed = _packed(symbols)
+    order = suffix_array(packed)
+    long_ = common_prefixes(symbols, packed, order) >= length
     repeated = np.zeros(len(symbols), bool)
     repeated[order] = long_ | np.append(long_[1:], False)
     return [repeated[b - 1 - s:b - length] | (w > 1) for s, b, w in zip(sizes, ends, weights, strict=True)]
@@ -209,17 +211,22 @@ def _packed_texts(rows: DataFrame) -> DataFrame:
         pack, "row long, doc_id long, size long, packed binary")
 
 
-def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, dict]]:
-    """The bytes of each text, and its row."""
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray, pa.StructArray]]:
+    """Each row's batch, place and text, and its list of parts."""
     codec = pa.Codec("zstd")
     for batch in batches:
+        size, packed, parts = (batch.column(k) for k in range(3))
+        sizes, ends = size.to_pylist(), parts.offsets.to_pylist()
         for i in range(batch.num_rows):
-            row = {name: batch.column(k)[i].as_py() for k, name in enumerate(batch.schema.names)}
-            yield np.frombuffer(codec.decompress(row["packed"], row["size"], asbytes=True), np.uint8), row
+            text = codec.decompress(packed[i].as_buffer(), sizes[i]) if sizes[i] else b""
+            yield batch, i, np.frombuffer(text, np.uint8), parts.values[ends[i]:ends[i + 1]]
 
 
 def _shard_repeats(length: int):
-    """Sort shards and return which starts repeat; for split anchors, also hashes of each text's strings."""
+    """Sort shards and return which starts repeat; for split anchors, also hashes of each text's strings.
+
+    Starts are packed bits: none at all if every start repeats, null if no start does.
+    """
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
@@ -240,25 +247,29 @@ def _shard_repeats(length: int):
                    if r["split"] else [] for r in rows]
         return pa.RecordBatch.from_arrays(
             [pa.array([r[c] for r in rows], pa.int64()) for c in ("anchor", "region")]
-            + [pa.array([np.packbits(x).tobytes() if x.any() else None for x in repeats], pa.binary()), pa.array(strings, pa.list_(pa.int64()))],
+            + [pa.array([b"" if x.all() else np.packbits(x).tobytes() if x.any() else None for x in repeats], pa.binary()), pa.array(strings, pa.list_(pa.int64()))],
             ["anchor", "region", "again", "strings"])
 
     return search
 
 
-def _covered(text: np.ndarray, parts: list[dict], length: int) -> np.ndarray:
+def _covered(text: np.ndarray, parts: pa.StructArray, length: int) -> np.ndarray:
     """Which bytes of a text lie in its repeated strings."""
-    change = np.zeros(len(text) + 1, np.int64)
-    for part in parts:
-        a, n = part["start"], part["n"]
-        again = np.zeros(n, bool)
-        if part["again"] is not None:
-            again |= np.unpackbits(np.frombuffer(part["again"], np.uint8), count=n).astype(bool)
-        if part["elsewhere"] is not None:
-            known = np.array(part["elsewhere"])
-            own = SubstringHashes(text[a:a + n + length - 1]).windows(length).view(np.int64)
-            again |= known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own
-        starts = a + np.flatnonzero(again)
+    first, n = (parts.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in (0, 1))
+    again, elsewhere = parts.field(2), parts.field(3)
+    whole = pc.fill_null(pc.equal(pc.binary_length(again), 0), False).to_numpy(zero_copy_only=False)
+    change = np.bincount(first[whole], minlength=len(text) + 1) - np.bincount(
+        (first + n + length - 1)[whole], minlength=len(text) + 1)
+    for i in np.flatnonzero(~whole).tolist():
+        a, size = first[i], n[i]
+        some = np.zeros(size, bool)
+        if again[i].is_valid:
+            some |= np.unpackbits(np.frombuffer(again[i].as_buffer(), np.uint8), count=size).astype(bool)
+        if elsewhere[i].is_valid:
+            known = elsewhere[i].values.to_numpy()
+            own = SubstringHashes(text[a:a + size + length - 1]).windows(length).view(np.int64)
+            some |= known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own
+        starts = a + np.flatnonzero(some)
         change[starts] += 1
         change[starts + length] -= 1
     return np.cumsum(change)[:-1] > 0
@@ -285,11 +296,11 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         F.xxhash64("anchor", salt).alias("shard"), (F.col("uses") > SPLIT_REGIONS).alias("split"))).alias("parts"))
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ("shard", "anchor", "region", "copies", "split")
-        for text, row in _unpacked(batches):
-            strings = [text[p["start"]:p["start"] + p["n"] + length - 1].tobytes() for p in row["parts"]]
-            yield pa.RecordBatch.from_arrays([pa.array([p[c] for p in row["parts"]]) for c in names] + [pa.array(strings)],
-                                             [*names, "text"])
+        names = ["shard", "anchor", "region", "copies", "split"]
+        for _, _, text, parts in _unpacked(batches):
+            first, n = parts.field("start").to_pylist(), parts.field("n").to_pylist()
+            strings = [text[a:a + k + length - 1].tobytes() for a, k in zip(first, n, strict=True)]
+            yield pa.RecordBatch.from_arrays([*map(parts.field, names), pa.array(strings, pa.binary())], [*names, "text"])
 
     packed = _packed_texts(rows)
     texts = packed.join(wanted, "row").select("size", "packed", "parts").mapInArrow(
@@ -309,10 +320,10 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[tuple] = []
         size = 0
-        for text, row in _unpacked(batches):
-            gone = _covered(text, row["parts"] or [], length)
+        for batch, i, text, parts in _unpacked(batches):
+            gone = _covered(text, parts, length) if len(parts) else np.zeros(len(text), bool)
             spans = np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)
-            out.append((row["doc_id"], len(text), int(gone.sum()), spans, text[~gone].tobytes()))
+            out.append((batch.column(3)[i].as_py(), len(text), int(gone.sum()), spans, text[~gone].tobytes()))
             size += len(text)
             if size > SHARD_BYTES:
                 yield table(out)
@@ -325,7 +336,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in numbers), pa.array(kept, pa.binary())],
                                           ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return packed.join(by_row, "row", "left").select("doc_id", "size", "packed", "parts").mapInArrow(
+    return packed.join(by_row, "row", "left").select("size", "packed", "parts", "doc_id").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
