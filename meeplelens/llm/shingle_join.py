@@ -32,6 +32,7 @@ PERCENT = 85
 COUNT_BITS = 20
 BITMAP_BITS = 2048
 STAR_PASSES = 2
+BROADCAST_IDS = 2_000_000
 
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
@@ -130,8 +131,16 @@ def _shared_only(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in held], ["shingle", "set_id", "n"])
 
 
+def _listed(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """Rows whose ``key`` is in the only column of ``ids``; long rows stay where they are if the list is short."""
+    ids = ids.toDF("listed").distinct().checkpoint()
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return rows.join(ids, F.col(key) == F.col("listed"), "left_semi")
+
+
 def _comparable_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """set_id, bitmap and sorted shingles of the documents listed in ``ids(rep)``."""
+    """set_id, bitmap and sorted shingles of the documents listed in ``ids``."""
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, bounds in pieces(batches):
@@ -148,8 +157,7 @@ def _comparable_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
                                           shingles.view(np.int64))], ["set_id", "bitmap", "shingles"]
             )
 
-    texts = docs.join(ids, F.col("doc_id") == F.col("rep"), "left_semi").select("text")
-    return texts.mapInArrow(measure, "set_id long, bitmap array<long>, shingles array<long>")
+    return _listed(docs.select("doc_id", "text"), "doc_id", ids).select("text").mapInArrow(measure, "set_id long, bitmap array<long>, shingles array<long>")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -160,9 +168,10 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     differing = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
                             lambda n, x: n + x)
     bound = F.floor((F.col("na") + F.col("nb") - differing) / 2)
-    likely = pairs.where(100 * bound >= percent * (F.col("na") + F.col("nb") - bound)).select("a", "b")
+    likely = pairs.where(100 * bound >= percent * (F.col("na") + F.col("nb") - bound)).select("a", "b").checkpoint()
+    needed = _listed(sets, "set_id", likely.select("a").union(likely.select("b")))
     for side in "ab":
-        likely = likely.join(sets.select(F.col("set_id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+        likely = likely.join(needed.select(F.col("set_id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
 
     def intersect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,15 +209,13 @@ def near_copies(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> D
     reps = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("rep"))
     rows = _first_shingles(docs, size, percent).repartition("shingle").sortWithinPartitions("shingle", "set_id")
     shared = rows.mapInArrow(_shared_only, "shingle long, set_id long, n long").checkpoint()
-    members = shared.select("set_id").distinct().join(reps, "set_id")
-    comparable = _comparable_sets(docs, members, size).checkpoint()
 
     # Linked sizes are at most one band apart: a set waits in its own band's tile and visits the next.
     band = F.floor(F.log(F.col("n")) / math.log(100 / percent)).cast("long")
     tiles = shared.select("shingle", "set_id", "n", F.col("set_id").alias("label"), F.explode(F.array(
         F.struct(band.alias("tile"), F.lit(True).alias("home")), F.struct((band + 1).alias("tile"), F.lit(False).alias("home"))
     )).alias("t")).select("shingle", "set_id", "n", "label", "t.*")
-    links = groups = None
+    comparable = links = groups = None
     for turn in range(STAR_PASSES + 1):
         if groups is not None:
             tiles = tiles.drop("label").join(groups, "set_id", "left").withColumn(
@@ -218,6 +225,9 @@ def near_copies(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> D
         tiles = tiles.join(mixed.select("shingle", "tile"), ["shingle", "tile"], "left_semi").checkpoint()
         if tiles.isEmpty():
             break
+        if comparable is None:
+            members = tiles.select("set_id").distinct().join(reps, "set_id")
+            comparable = _comparable_sets(docs, members.select("rep"), size).checkpoint()
         if turn < STAR_PASSES:
             by_chance = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("order"), "set_id", "n", "label")
             hubs = tiles.where("home").groupBy("shingle", "tile").agg(F.min(by_chance).alias("hub")).select(
