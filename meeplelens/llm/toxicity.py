@@ -164,8 +164,8 @@ def gradients(p: Params, words: Words, chosen: np.ndarray, vectors: np.ndarray,
 def telling_words(texts: list[str], labels: np.ndarray) -> np.ndarray:
     """Hashes of the words that one class uses in clearly more texts than the other, ascending."""
     words = [Words(*text_bytes(pa.array([text]))).hashes for text in texts]
-    known, index = np.unique(np.concatenate(words), return_inverse=True)
-    toxic = np.repeat(labels, [len(w) for w in words])
+    known, index = np.unique(np.concatenate([np.zeros(0, np.uint64), *words]), return_inverse=True)
+    toxic = np.repeat(labels, np.array([len(w) for w in words], int))
     n = np.bincount(labels, minlength=2)
     share = np.stack([np.bincount(index[toxic == k], minlength=len(known)) / max(1, n[k]) for k in (0, 1)])
     both = (share * n[:, None]).sum(0) / n.sum()
