@@ -31,7 +31,7 @@ WORDS = 4
 PERCENT = 85
 COUNT_BITS = 20
 BITMAP_BITS = 2048
-STAR_PASSES = 2
+STAR_PASSES = 6
 BROADCAST_IDS = 2_000_000
 
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
