@@ -9,4 +9,4 @@ from meeplelens.functions.columns import (
     parse_price,
     utc_day,
 )
-from meeplelens.functions.pages import body_reason, page_document, well_formed
+from meeplelens.functions.pages import body_reason, page_document

@@ -34,6 +34,8 @@ GAME_ELEMENT = T.StructType(
 
 PAGE_DOCUMENT = T.StructType([T.StructField("games", T.ArrayType(GAME_ELEMENT))])
 
+END = "~end~"
+
 REASONS = ("null_body", "not_json", "no_games", "games_not_array")
 
 
@@ -42,17 +44,19 @@ def _col(c) -> Column:
 
 
 def _wrapped(body: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    """The body and an end mark as two elements of one array, which text after the body would part."""
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END}"]')))
 
 
 def _reason(body: Column, wrapped: Column) -> Column:
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
+    ends = F.try_variant_get(wrapped, "$[1]", "string").eqNullSafe(F.lit(END)) & F.try_variant_get(
+        wrapped, "$[2]", "variant").isNull()
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     games = F.try_variant_get(wrapped, "$[0].games", "variant")
     games_array = F.try_variant_get(wrapped, "$[0].games", "array<variant>")
     return (
         F.when(body.isNull(), F.lit("null_body"))
-        .when(wrapped.isNull() | first.isNull() | second.isNotNull(), F.lit("not_json"))
+        .when(wrapped.isNull() | first.isNull() | ~ends, F.lit("not_json"))
         .when(games.isNull() | F.is_variant_null(games), F.lit("no_games"))
         .when(games_array.isNull(), F.lit("games_not_array"))
     )
@@ -85,14 +89,13 @@ def with_body_reason(pages: DataFrame, body: str = "body", out: str = "reason",
     return parsed.drop(wrapped)
 
 
-def well_formed(body="body") -> Column:
-    """True when the body is one JSON object with a games array."""
-    return body_reason(body).isNull()
-
-
 def page_document(body="body") -> Column:
-    """The body parsed with the explicit page schema (no inference)."""
-    return F.from_json(_col(body), PAGE_DOCUMENT)
+    """The body parsed with the explicit page schema (no inference).
+
+    Prices written as numbers are quoted first, so that they keep their text.
+    """
+    quoted = F.regexp_replace(_col(body), r'(?<!\\)("price"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+    return F.from_json(quoted, PAGE_DOCUMENT)
 
 
 def mechanic_ids(mechanics="mechanics") -> Column:

@@ -60,6 +60,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         score = nxt.drop("old")
         if done:
             break
+    else:
+        raise RuntimeError(f"scores still change by more than {tol} after {max_iter} iterations")
     return score.select("node", "score", F.col("degree").cast("long").alias("degree"))
 
 

@@ -62,6 +62,8 @@ def kmeans_fixed_point(df: DataFrame, cols: list[str], k: int = 8, seed: int = 7
         assigned = nxt.drop("_old")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"clusters still change after {max_refine} refinements")
     return assigned
 
 

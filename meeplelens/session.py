@@ -9,28 +9,6 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(app: str = "meeplelens", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
-    """A local-mode session configured the way the library expects.
-
-    Times are handled in UTC, adaptive execution is on and the web UI is off.
-    On a cluster, build the session from the cluster's own settings instead.
-    """
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.driver.memory", "16g")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

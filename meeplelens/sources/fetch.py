@@ -53,7 +53,7 @@ def _fetch_one(url: str, timeout: float, retries: int) -> tuple[int | None, str
         except (urllib.error.URLError, TimeoutError, OSError) as err:
             status, body = None, None
             last_error = err
-        if status is not None and status < 500:
+        if status is not None and status < 500 and status != 429:
             return status, body
         if attempt < retries:
             time.sleep(min(30.0, 0.5 * 2**attempt))
@@ -68,7 +68,7 @@ def _fetch_batches(timeout: float, retries: int):
             rows = []
             for skip, url in zip(batch["skip"], batch["url"]):
                 status, body = _fetch_one(url, timeout, retries)
-                rows.append((int(skip), url, status, datetime.now(timezone.utc).replace(tzinfo=None), body))
+                rows.append((int(skip), url, status, datetime.now(timezone.utc), body))
             yield pd.DataFrame(rows, columns=[f.name for f in FETCHED.fields])
 
     return fetch

@@ -242,3 +242,14 @@ def test_record_rules_on_odd_rows(spark):
         (5, "missing_name"), (5, "price_unparsable"), (5, "rank_range"),
         (6, "missing_name"), (6, "price_unparsable"), (6, "received_before_poll"),
     ]
+
+
+def test_page_bodies_end_once_and_keep_price_text(spark):
+    from meeplelens.functions.pages import body_reason, page_document
+
+    bodies = ['{"games": []}', '{"games": []}] trailing', '{"games": []}, 1', "", '{"games": [{"price": 34.50}, {"price": 0.0005}]}',
+              '{"games": [{"price": 12345678.9}, {"price": "34.99"}]}']
+    rows = spark.createDataFrame(list(enumerate(bodies)), "n int, body string").select(
+        "n", body_reason("body").alias("reason"), page_document("body")["games"]["price"].alias("prices")).orderBy("n").collect()
+    assert [r["reason"] for r in rows] == [None, "not_json", "not_json", "not_json", None, None]
+    assert rows[4]["prices"] == ["34.50", "0.0005"] and rows[5]["prices"] == ["12345678.9", "34.99"]
