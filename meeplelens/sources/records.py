@@ -171,10 +171,14 @@ def merge_catalog(current: DataFrame | None, new_records: DataFrame) -> DataFram
     fresh = current_catalog(new_records)
     if current is None:
         return fresh
-    both = current.select(*CATALOG_COLUMNS).unionByName(fresh.select(*CATALOG_COLUMNS))
+    return combined_catalog(current.select(*CATALOG_COLUMNS).unionByName(fresh.select(*CATALOG_COLUMNS)))
+
+
+def combined_catalog(parts: DataFrame) -> DataFrame:
+    """One catalog from the rows of several, each built from records of its own."""
     fields = [c for c in CATALOG_COLUMNS if c not in ("game_id", "n_records")]
     order_first = ["polled_at", "record_id"] + [c for c in fields if c not in ("polled_at", "record_id")]
-    merged = both.groupBy("game_id").agg(
+    merged = parts.groupBy("game_id").agg(
         F.max(F.struct(*order_first)).alias("w"), F.sum("n_records").alias("n_records")
     )
     return merged.select("game_id", *[F.col(f"w.{c}").alias(c) for c in fields], F.col("n_records").cast("long")).select(

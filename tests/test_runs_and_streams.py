@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from meeplelens.plans import pages as page_jobs
 from meeplelens.plans import records as record_jobs
 from meeplelens.plans.reports import run_reports
-from meeplelens.sources import records as rec
 from meeplelens.sources import tables
 from meeplelens.streaming import catalog as sc
 from meeplelens.streaming import pages as sp
@@ -44,9 +43,9 @@ def test_report_run_resumes_without_rewriting(spark, tiny_dir, scratch_dir):
     assert sorted(gm.collect()) == sorted(again.collect()) == sorted(page_jobs.game_mechanic_table(spark, tiny_dir).collect())
 
 
-def test_page_ingest_survives_restarts(spark, tiny_dir, scratch_dir):
+def test_page_ingest_keeps_late_pages_over_restarts(spark, tiny_dir, scratch_dir):
     pages = tables.catalog_pages(spark, tiny_dir)
-    parts = _split_by_arrival(spark, pages.unionByName(pages.limit(3)), "landed_at", os.path.join(scratch_dir, "parts"))
+    parts = _split_by_arrival(spark, pages.unionByName(pages.limit(3)), F.col("landed_at").desc(), os.path.join(scratch_dir, "parts"))
     inbox = os.path.join(scratch_dir, "inbox")
     os.makedirs(inbox)
     out = os.path.join(scratch_dir, "ingest")
@@ -64,9 +63,9 @@ def test_page_ingest_survives_restarts(spark, tiny_dir, scratch_dir):
     assert rows_of_spark(got) == want
 
 
-def test_catalog_upsert_survives_restarts(spark, tiny_dir, scratch_dir):
+def test_catalog_upsert_keeps_late_records_over_restarts(spark, tiny_dir, scratch_dir):
     records = tables.game_records(spark, tiny_dir)
-    parts = _split_by_arrival(spark, records, "received_at", os.path.join(scratch_dir, "parts"), parts=5)
+    parts = _split_by_arrival(spark, records, F.col("received_at").desc(), os.path.join(scratch_dir, "parts"), parts=5)
     inbox = os.path.join(scratch_dir, "inbox")
     os.makedirs(inbox)
     root, ck = os.path.join(scratch_dir, "catalog"), os.path.join(scratch_dir, "ck")
@@ -74,7 +73,7 @@ def test_catalog_upsert_survives_restarts(spark, tiny_dir, scratch_dir):
         _land(part, inbox)
         sc.run_catalog_upsert(tables.stream_folder(spark, inbox, records.schema, max_files=2), root, ck).awaitTermination()
     want = record_jobs.current_game_catalog(spark, tiny_dir)
-    got = sorted(read_buckets(spark, root, want.schema).select(*rec.CATALOG_COLUMNS).collect())
+    got = sorted(sc.stored_catalog(spark, root, want.schema).collect())
     assert got == sorted(want.collect())
 
 
@@ -95,6 +94,22 @@ def test_incremental_popularity_ignores_older_fetches(spark, tiny_dir, scratch_d
     assert got == sorted(mechanic_popularity(spark, tiny_dir).collect())
 
 
+def test_replayed_batch_keeps_its_own_rows(spark, scratch_dir):
+    from meeplelens.sinks import unseen_rows
+
+    def batch(*ids):
+        return spark.createDataFrame([(i, None if i == 9 else "2024-05-01 10:00:00") for i in ids], "id long, at string").select(
+            "id", F.col("at").cast("timestamp").alias("at"))
+
+    def new(number, *ids):
+        return sorted(r.id or 0 for r in unseen_rows(batch(*ids), number, os.path.join(scratch_dir, "seen"), "id", "at").collect())
+
+    assert new(0, 1, 2, 9) == [1, 2, 9]
+    assert new(1, 2, 3, 9, None) == [0, 3]
+    assert new(1, 2, 3, 9, None) == [0, 3]
+    assert new(2, 1, 3, 4) == [4]
+
+
 def test_watch_windows_survive_restarts(spark, tiny_dir, scratch_dir):
     from meeplelens.streaming import watch
     from meeplelens.streaming.streaming_sql import WATCH_HOURLY_STREAM_SQL
