@@ -9,7 +9,8 @@ pass have their sorted sets intersected.
 
 Texts with equal sets act as one.  In a large group of near-copies, members
 are first compared with one of them, and later only with those that aren't
-connected yet, so the work doesn't grow with the square of the group.
+connected yet, so the work doesn't grow with the square of the group.  Once
+few pairs are left in the tiles, all of them are compared.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ PERCENT = 85
 COUNT_BITS = 20
 BITMAP_BITS = 2048
 STAR_PASSES = 6
+PAIRS_PER_ROW = 4
 BROADCAST_IDS = 2_000_000
 
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
@@ -139,39 +141,44 @@ def _listed(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     return rows.join(ids, F.col(key) == F.col("listed"), "left_semi")
 
 
-def _comparable_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """set_id, bitmap and sorted shingles of the documents listed in ``ids``."""
+def _sets(docs: DataFrame, ids: DataFrame, size: int, exact: bool) -> DataFrame:
+    """set_id and shingles of the documents listed in ``ids``: sorted hashes if ``exact``, else a bitmap of them."""
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, bounds in pieces(batches):
             shingles, sizes = shingle_sets(data, bounds, size)
             n = len(sizes)
-            bits = np.zeros((n, BITMAP_BITS), np.uint8)
-            bits[np.repeat(np.arange(n), sizes), (shingles % np.uint64(BITMAP_BITS)).astype(np.int64)] = 1
-            bitmaps = np.packbits(bits, axis=1).view(np.int64)
-            width = bitmaps.shape[1]
+            if exact:
+                ends, values = np.concatenate([[0], np.cumsum(sizes)]), shingles.view(np.int64)
+            else:
+                bits = np.zeros((n, BITMAP_BITS), np.uint8)
+                bits[np.repeat(np.arange(n), sizes), (shingles % np.uint64(BITMAP_BITS)).astype(np.int64)] = 1
+                ends, values = np.arange(n + 1) * (BITMAP_BITS // 64), np.packbits(bits, axis=1).view(np.int64).ravel()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(_set_ids(shingles, sizes)),
-                 pa.ListArray.from_arrays(np.arange(0, n * width + 1, width, dtype=np.int32), bitmaps.ravel()),
-                 pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32),
-                                          shingles.view(np.int64))], ["set_id", "bitmap", "shingles"]
-            )
+                [pa.array(_set_ids(shingles, sizes)), pa.ListArray.from_arrays(ends.astype(np.int32), values)],
+                ["set_id", "shingles"])
+
+    return _listed(docs.select("doc_id", "text"), "doc_id", ids).select("text").mapInArrow(
+        measure, "set_id long, shingles array<long>")
 
-    return _listed(docs.select("doc_id", "text"), "doc_id", ids).select("text").mapInArrow(measure, "set_id long, bitmap array<long>, shingles array<long>")
 
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the shingles of both sides; many pairs may share their ``a``, whose shingles are therefore joined last."""
+    for side in "ba":
+        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+    return pairs
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+
+def _linked(pairs: DataFrame, bitmaps: DataFrame, docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of ``pairs(a, na, b, nb)`` whose sets are similar enough."""
-    for side in "ab":
-        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("bitmap").alias(f"bits_{side}")), side)
+    pairs = _with_sets(pairs, bitmaps)
     # Each differing bit stands for at least one shingle that only one set has.
-    differing = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+    differing = F.aggregate(F.zip_with("set_a", "set_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
                             lambda n, x: n + x)
     bound = F.floor((F.col("na") + F.col("nb") - differing) / 2)
     likely = pairs.where(100 * bound >= percent * (F.col("na") + F.col("nb") - bound)).select("a", "b").checkpoint()
-    needed = _listed(sets, "set_id", likely.select("a").union(likely.select("b")))
-    for side in "ab":
-        likely = likely.join(needed.select(F.col("set_id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+    needed = _listed(members, "set_id", likely.select("a").union(likely.select("b")))
+    exact = _with_sets(likely, _sets(docs, needed.select("rep"), size, exact=True))
 
     def intersect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,7 +189,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    return likely.select("a", "b", "set_a", "set_b").mapInArrow(intersect, "a long, b long").distinct()
+    return exact.select("a", "b", "set_a", "set_b").mapInArrow(intersect, "a long, b long").distinct()
 
 
 def _pairs(left: DataFrame, right: DataFrame, keep: Column, percent: int) -> DataFrame:
@@ -215,7 +222,7 @@ def near_copies(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> D
     tiles = shared.select("shingle", "set_id", "n", F.col("set_id").alias("label"), F.explode(F.array(
         F.struct(band.alias("tile"), F.lit(True).alias("home")), F.struct((band + 1).alias("tile"), F.lit(False).alias("home"))
     )).alias("t")).select("shingle", "set_id", "n", "label", "t.*")
-    comparable = links = groups = None
+    bitmaps = links = groups = None
     for turn in range(STAR_PASSES + 1):
         if groups is not None:
             tiles = tiles.drop("label").join(groups, "set_id", "left").withColumn(
@@ -225,20 +232,25 @@ def near_copies(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> D
         tiles = tiles.join(mixed.select("shingle", "tile"), ["shingle", "tile"], "left_semi").checkpoint()
         if tiles.isEmpty():
             break
-        if comparable is None:
-            members = tiles.select("set_id").distinct().join(reps, "set_id")
-            comparable = _comparable_sets(docs, members.select("rep"), size).checkpoint()
-        if turn < STAR_PASSES:
+        if bitmaps is None:
+            members = tiles.select("set_id").distinct().join(reps, "set_id").checkpoint()
+            bitmaps = _sets(docs, members.select("rep"), size, exact=False).checkpoint()
+        in_tile = tiles.groupBy("shingle", "tile").agg(F.count_if("home").alias("homes"), F.count(F.lit(1)).alias("rows"))
+        n_pairs, n_rows = in_tile.agg(F.sum(F.col("homes") * F.col("rows")), F.sum("rows")).first()
+        last = turn == STAR_PASSES or n_pairs <= PAIRS_PER_ROW * n_rows
+        if not last:
             by_chance = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("order"), "set_id", "n", "label")
             hubs = tiles.where("home").groupBy("shingle", "tile").agg(F.min(by_chance).alias("hub")).select(
                 "shingle", "tile", "hub.set_id", "hub.n", "hub.label")
             pairs = _pairs(hubs, tiles, F.lit(True), percent)
         else:
             pairs = _pairs(tiles.where("home"), tiles, ~F.col("r.home") | (F.col("l.set_id") < F.col("r.set_id")), percent)
-        new = _linked(pairs, comparable, percent)
+        new = _linked(pairs, bitmaps, docs, members, size, percent)
         links = (new if links is None else links.unionByName(new)).checkpoint()
         ends = links.select(F.col("a").alias("node")).union(links.select("b"))
         groups = connected_components(ends, links).withColumnRenamed("node", "set_id").checkpoint()
+        if last:
+            break
     if groups is None:
         firsts = reps.withColumnRenamed("rep", "component_id")
     else:
