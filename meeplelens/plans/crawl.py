@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from meeplelens.functions.columns import parse_price
 from meeplelens.functions.pages import with_body_reason
+from meeplelens.operators.ordered import with_last_seen
 from meeplelens.plans.pages import landed_page_snapshot, page_games_scan
 from meeplelens.plans.records import current_game_catalog
+from meeplelens.session import checkpoint_root
 from meeplelens.sources import pages as pg
 from meeplelens.sources import tables
 from meeplelens.sources.records import distinct_records
@@ -96,22 +98,85 @@ def crawl_rank_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _numbered_crawls(listed: DataFrame) -> DataFrame:
+    """crawl_id, its number ``n`` in order, the next crawl_id and how many crawls there are.
+
+    One row per crawl run: a short list, so ordered windows over it are cheap.
+    """
+    order = Window.orderBy("crawl_id")
+    return listed.select("crawl_id").distinct().select(
+        "crawl_id", F.row_number().over(order).alias("n"), F.lead("crawl_id").over(order).alias("next_crawl"),
+        F.count(F.lit(1)).over(Window.partitionBy()).alias("n_crawls"),
+    )
+
+
 def crawl_entries_exits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Games entering or leaving the ranking between consecutive crawls."""
+    """Games entering or leaving the ranking between consecutive crawls.
+
+    A gap between the numbers of two crawls that list a game is an exit after
+    the first and an entry in the second.
+    """
     pairs = crawl_game_ranks(spark, tables_dir).select("crawl_id", "game_id")
-    crawls = pairs.select("crawl_id").distinct()
-    # One row per crawl run: a short list, so one ordered window over it is cheap.
-    order = crawls.withColumn("next_crawl", F.lead("crawl_id").over(Window.orderBy("crawl_id")))
-    nxt = order.where(F.col("next_crawl").isNotNull())
-    shifted = pairs.join(nxt, "crawl_id").select(F.col("next_crawl").alias("crawl_id"), "game_id")
-    prev_of = nxt.select(F.col("next_crawl").alias("crawl_id"), F.col("crawl_id").alias("prev_crawl"))
-    entered = pairs.join(prev_of, "crawl_id").join(shifted, ["crawl_id", "game_id"], "left_anti").select(
-        "crawl_id", "game_id", F.lit("entered").alias("change")
-    )
-    left = shifted.join(pairs, ["crawl_id", "game_id"], "left_anti").select(
-        "crawl_id", "game_id", F.lit("left").alias("change")
-    )
-    return entered.unionByName(left)
+    w = Window.partitionBy("game_id").orderBy("n")
+    seen = pairs.join(_numbered_crawls(pairs), "crawl_id").select(
+        "*", F.lag("n", 1, 0).over(w).alias("before"), F.lead("n").over(w).alias("after"))
+    entered = F.when((F.col("n") > 1) & (F.col("before") < F.col("n") - 1),
+                     F.struct("crawl_id", F.lit("entered").alias("change")))
+    left = F.when(F.col("next_crawl").isNotNull() & (F.col("after").isNull() | (F.col("after") > F.col("n") + 1)),
+                  F.struct(F.col("next_crawl").alias("crawl_id"), F.lit("left").alias("change")))
+    return seen.select("game_id", F.explode(F.array(entered, left)).alias("c")).where("c IS NOT NULL").select(
+        "c.crawl_id", "game_id", "c.change")
+
+
+def crawl_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each game listed in each crawl, once: its best-ranked element, with the fetch time of the page."""
+    newest = pg.newest_good_fetch(tables.catalog_pages(spark, tables_dir), ("crawl_id", "skip"))
+    games = pg.scan_games(newest, extra=("crawl_id", "game_id", "fetched_at")).where(F.col("game_id").isNotNull())
+    best = F.min(F.struct(F.col("rank").isNull(), "rank", "skip", "position", "fetched_at", "price", "average_user_rating"))
+    return games.groupBy("crawl_id", "game_id").agg(best.alias("b")).select(
+        "crawl_id", "game_id", F.col("b.fetched_at").alias("listed_at"), "b.rank", "b.price", "b.average_user_rating")
+
+
+def listing_feed_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listing beside the game's newest feed record at that moment, with the prices and ratings of both.
+
+    Listings and records are laid out together by game and time, and the last
+    record is carried forward, so a game with very many records is spread
+    over many tasks.
+    """
+    listings = crawl_listings(spark, tables_dir).select(
+        "game_id", F.col("listed_at").alias("at"), F.lit(1).alias("listed"), F.col("crawl_id").alias("id"),
+        parse_price("price").alias("price"), F.col("average_user_rating").alias("rating"))
+    records = tables.game_records(spark, tables_dir).select(
+        "game_id", F.col("polled_at").alias("at"), F.lit(0).alias("listed"), F.col("record_id").alias("id"),
+        parse_price("price").alias("price"), F.col("average_user_rating").alias("rating"))
+    events = listings.unionByName(records).withColumn(
+        "record", F.when(F.col("listed") == 0, F.struct("id", "price", "rating")))
+    seen = with_last_seen(events, ["game_id"], ["at", "listed", "id"], "record", "last")
+    return seen.where(F.col("listed") == 1).select(
+        F.col("id").alias("crawl_id"), "game_id", F.col("at").alias("listed_at"), F.col("last.id").alias("record_id"),
+        F.col("price").alias("listing_price"), F.col("last.price").alias("feed_price"),
+        F.col("rating").alias("listing_rating"), F.col("last.rating").alias("feed_rating"))
+
+
+def newcomer_cohort_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per entry crawl and age in crawls, how many of the new games are listed, and their mean rank and rating.
+
+    Games of the very first crawl are left out, as their age is unknown.
+    """
+    checkpoint_root(spark)
+    listings = crawl_listings(spark, tables_dir).select("crawl_id", "game_id", "rank", "average_user_rating").checkpoint()
+    crawls = _numbered_crawls(listings)
+    numbered = listings.join(crawls.select("crawl_id", "n"), "crawl_id")
+    entries = numbered.groupBy("game_id").agg(F.min("n").alias("entry")).where(F.col("entry") > 1)
+    later = numbered.join(entries, "game_id").groupBy("entry", (F.col("n") - F.col("entry")).alias("age")).agg(
+        F.count(F.lit(1)).alias("n_listed"), F.avg("rank").alias("mean_rank"), F.avg("average_user_rating").alias("mean_rating"))
+    ages = entries.groupBy("entry").agg(F.count(F.lit(1)).alias("n_games")).join(
+        crawls.withColumnRenamed("n", "entry"), "entry"
+    ).select(F.col("crawl_id").alias("entry_crawl"), "entry", "n_games",
+             F.explode(F.sequence(F.lit(0), (F.col("n_crawls") - F.col("entry")).cast("int"))).alias("age"))
+    return ages.join(later, ["entry", "age"], "left").select(
+        "entry_crawl", "age", "n_games", F.coalesce("n_listed", F.lit(0)).alias("n_listed"), "mean_rank", "mean_rating")
 
 
 def ranking_lifetime(history: DataFrame) -> DataFrame:
@@ -190,9 +255,11 @@ def page_rank_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wrong.unionByName(repeated)
 
 
-def _json_kind(schema_text):
+def _json_kind(schema_text, is_long):
+    """The kind of a JSON value; a whole number beyond the range of a bigint is stored as a decimal."""
+    beyond_long = schema_text.startswith("DECIMAL") & schema_text.endswith(",0)") & ~is_long
     return (
-        F.when(schema_text.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
+        F.when(schema_text.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | beyond_long, F.lit("integer"))
         .when(schema_text.startswith("DECIMAL") | schema_text.isin("DOUBLE", "FLOAT"), F.lit("fraction"))
         .when(schema_text == "STRING", F.lit("string"))
         .when(schema_text == "BOOLEAN", F.lit("boolean"))
@@ -213,10 +280,11 @@ def page_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).where(F.col("g").isNotNull() & ~F.is_variant_null("g"))
     elements.createOrReplaceTempView("_game_elements")
     kv = spark.sql(
-        "SELECT e.page_id, kv.key, schema_of_variant(kv.value) AS s "
+        "SELECT e.page_id, kv.key, schema_of_variant(kv.value) AS s, "
+        "try_variant_get(kv.value, '$', 'bigint') IS NOT NULL AS is_long "
         "FROM _game_elements e, LATERAL variant_explode(e.g) AS kv"
     )
-    return kv.groupBy("key", _json_kind(F.col("s")).alias("kind")).agg(
+    return kv.groupBy("key", _json_kind(F.col("s"), F.col("is_long")).alias("kind")).agg(
         F.count(F.lit(1)).alias("n_elements"), F.count_distinct("page_id").alias("n_pages")
     )
 

@@ -2,6 +2,7 @@
 
 from meeplelens.plans.pages_sql import CHECKED_FETCHES_CTE, GAMES_CTE
 from meeplelens.plans.records_sql import CATALOG_CTE
+from meeplelens.plans.reports_sql import PRICE_PARSE
 
 CRAWL_HEALTH_SQL = "WITH " + CHECKED_FETCHES_CTE + """,
 c AS (
@@ -66,6 +67,43 @@ gone AS (
 )
 SELECT * FROM entered UNION ALL SELECT * FROM gone"""
 
+LISTINGS_CTE = CHECKED_FETCHES_CTE + """,
+newest AS (
+  SELECT *, row_number() OVER (PARTITION BY crawl_id, skip ORDER BY fetched_at DESC, page_id DESC) AS rn
+  FROM checked WHERE reason IS NULL
+),
+els AS (
+  SELECT crawl_id, skip, fetched_at, unnest(json_extract(body, '$.games[*]')) AS g,
+         unnest(range(CAST(json_array_length(body, '$.games') AS BIGINT))) AS position
+  FROM newest WHERE rn = 1
+),
+fields AS (
+  SELECT crawl_id, skip, position, fetched_at AS listed_at, json_extract_string(g, '$.id') AS game_id,
+         CAST(json_extract(g, '$.rank') AS BIGINT) AS rank, json_extract_string(g, '$.price') AS price,
+         CAST(json_extract(g, '$.average_user_rating') AS DOUBLE) AS rating
+  FROM els
+),
+listings AS (
+  SELECT * FROM fields WHERE game_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY crawl_id, game_id ORDER BY rank NULLS LAST, skip, position) = 1
+)"""
+
+LISTING_FEED_ASOF_SQL = "WITH " + LISTINGS_CTE + """
+SELECT l.crawl_id, l.game_id, l.listed_at, r.record_id,
+       """ + PRICE_PARSE.format(p="l.price") + """ AS listing_price, """ + PRICE_PARSE.format(p="r.price") + """ AS feed_price,
+       l.rating AS listing_rating, r.average_user_rating AS feed_rating
+FROM listings l LEFT JOIN game_records r ON r.game_id = l.game_id AND r.polled_at <= l.listed_at
+QUALIFY row_number() OVER (PARTITION BY l.crawl_id, l.game_id ORDER BY r.polled_at DESC NULLS LAST, r.record_id DESC) = 1"""
+
+NEWCOMER_COHORT_REPORT_SQL = "WITH " + LISTINGS_CTE + """,
+crawls AS (SELECT crawl_id, row_number() OVER (ORDER BY crawl_id) AS n FROM (SELECT DISTINCT crawl_id FROM listings)),
+entries AS (SELECT game_id, min(n) AS entry FROM listings JOIN crawls USING (crawl_id) GROUP BY 1 HAVING min(n) > 1)
+SELECT any_value(c.crawl_id) AS entry_crawl, CAST(later.n - e.entry AS INTEGER) AS age, count(*) AS n_games,
+       count(l.game_id) AS n_listed, avg(l.rank) AS mean_rank, avg(l.rating) AS mean_rating
+FROM entries e JOIN crawls c ON c.n = e.entry JOIN crawls later ON later.n >= e.entry
+LEFT JOIN listings l ON l.game_id = e.game_id AND l.crawl_id = later.crawl_id
+GROUP BY e.entry, later.n"""
+
 GAME_RANKING_LIFETIME_SQL = "WITH " + CRAWL_RANKS_CTE + """
 SELECT game_id, min(crawl_id) AS first_crawl, max(crawl_id) AS last_crawl, count(*) AS n_crawls,
        min(rank) AS best_rank, arg_min(crawl_id, (rank, crawl_id)) FILTER (WHERE rank IS NOT NULL) AS best_crawl

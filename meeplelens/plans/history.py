@@ -138,23 +138,19 @@ def price_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_runs(_distinct(spark, tables_dir, "game_id", "polled_at", "price"))
 
 
-def price_drops(runs: DataFrame) -> DataFrame:
-    """Runs whose price is below the game's previous run, with the drop in percent."""
-    prev = with_previous(
-        runs.withColumn("_t", F.unix_micros("valid_from")), ["game_id"], ["_t"], ["price_value"]
-    )
-    drops = prev.where(F.col("price_value") < F.col("prev_price_value"))
-    old = F.col("prev_price_value")
-    return drops.select(
-        "game_id", F.col("valid_from").alias("alert_at"), old.alias("old_price"),
-        F.col("price_value").alias("new_price"),
-        F.when(old != 0, 100.0 * (old - F.col("price_value")) / old).alias("drop_pct"),
-    )
-
-
 def price_drop_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every observation where a game's price fell below its previous price."""
-    return price_drops(price_change_log(spark, tables_dir))
+    """Every observation where a game's price fell below its previous price, with the drop in percent.
+
+    Each priced record is compared with the one before it in (polled_at,
+    record_id) order, which also settles records of the same time.
+    """
+    priced = _priced(_distinct(spark, tables_dir, "game_id", "polled_at", "price"))
+    prev = with_previous(priced, ["game_id"], ["polled_at", "record_id"], ["price_value"])
+    old, new = F.col("prev_price_value"), F.col("price_value")
+    return prev.where(new < old).select(
+        "game_id", F.col("polled_at").alias("alert_at"), old.alias("old_price"), new.alias("new_price"),
+        F.when(old != 0, 100.0 * (old - new) / old).alias("drop_pct"),
+    )
 
 
 def rating_jump_anomalies(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:

@@ -33,8 +33,8 @@ log AS (
 PRICE_CHANGE_LOG_SQL = "WITH " + RUNS_CTE + " SELECT * FROM log"
 
 PRICE_DROP_ALERTS_SQL = "WITH " + RUNS_CTE + """,
-d AS (SELECT *, lag(price_value) OVER (PARTITION BY game_id ORDER BY valid_from) AS old_price FROM log)
-SELECT game_id, valid_from AS alert_at, old_price, price_value AS new_price,
+d AS (SELECT *, lag(price_value) OVER (PARTITION BY game_id ORDER BY polled_at, record_id) AS old_price FROM p)
+SELECT game_id, polled_at AS alert_at, old_price, price_value AS new_price,
        CASE WHEN old_price <> 0 THEN 100.0 * (old_price - price_value) / old_price END AS drop_pct
 FROM d WHERE price_value < old_price"""
 

@@ -22,11 +22,11 @@ def record_feed_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def record_validation(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Records breaking a sanity rule, one row per broken rule; optionally stored."""
-    df = rec.rule_violations(tables.game_records(spark, tables_dir))
+    """Records breaking a sanity rule, one row per broken rule; the whole records are stored in ``quarantine``."""
+    records = tables.game_records(spark, tables_dir)
     if quarantine:
-        sinks.write_table(df, quarantine)
-    return df
+        sinks.write_table(rec.failing_records(records), quarantine)
+    return rec.rule_violations(records)
 
 
 def current_game_catalog(spark: SparkSession, tables_dir: str, fields=None) -> DataFrame:

@@ -85,10 +85,14 @@ def fetch_pages(manifest: DataFrame, parallelism: int = 8, timeout: float = 30.0
 
 
 def land_fetched(fetched: DataFrame, path: str, crawl_id: int) -> None:
-    """Append fetched pages, unparsed, to the landed pages table."""
+    """Append fetched pages, unparsed, to the landed pages table, where the page jobs read them.
+
+    A fetch gets its ``page_id`` from a hash of crawl, offset and time.
+    """
     (
         fetched.withColumn("crawl_id", F.lit(crawl_id).cast("long"))
-        .withColumn("landed_at", F.current_timestamp())
+        .select(F.xxhash64("crawl_id", "skip", "fetched_at").alias("page_id"), "crawl_id", "skip", "url", "http_status",
+                "fetched_at", F.current_timestamp().alias("landed_at"), "body")
         .write.mode("append")
         .parquet(path)
     )

@@ -77,8 +77,8 @@ def _rule_checks() -> list[tuple[str, Column]]:
     ]
 
 
-def rule_violations(records: DataFrame) -> DataFrame:
-    """One row per record and broken sanity rule; clean records give none.
+def failing_records(records: DataFrame) -> DataFrame:
+    """Distinct records that break a sanity rule, whole, with the ``rules`` they break.
 
     The rules are evaluated row by row and only failing rows are
     deduplicated, so the full feed is never shuffled.
@@ -87,10 +87,12 @@ def rule_violations(records: DataFrame) -> DataFrame:
         F.array(*[F.when(cond, F.lit(name)) for name, cond in _rule_checks()]),
         lambda x: x.isNotNull(),
     )
-    return (
-        records.select("record_id", "game_id", F.explode(broken).alias("rule"))
-        .dropDuplicates(["record_id", "rule"])
-    )
+    return records.withColumn("rules", broken).where(F.size("rules") > 0).dropDuplicates(["record_id"])
+
+
+def rule_violations(records: DataFrame) -> DataFrame:
+    """One row per record and broken sanity rule; clean records give none."""
+    return failing_records(records).select("record_id", "game_id", F.explode("rules").alias("rule"))
 
 
 _WINNER_FIELDS = (

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 CATALOG_PAGES = "catalog_pages"
 GAME_RECORDS = "game_records"
 MECHANIC_DEFS = "mechanic_defs"
+MAKERS = "makers"
+GAME_CREDITS = "game_credits"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -24,21 +26,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the scan yields fewer splits than cores.
-
-    Page bodies cost real CPU to parse; a small table stored as one file
-    would otherwise be parsed by a single task.  Large inputs already have
-    many splits and are returned unchanged, so no shuffle is added there.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def catalog_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, CATALOG_PAGES))
+    return read_table(spark, tables_dir, CATALOG_PAGES)
 
 
 def game_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("catalog_pages", "game_records", "mechanic_defs")
+TABLES = ("catalog_pages", "game_records", "mechanic_defs", "makers", "game_credits")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
