@@ -1,10 +1,14 @@
 """Cross-entropy difference: which texts read like a target collection.
 
-Two bigram models, one of the target texts and one of all texts, share one
-vocabulary of word classes and one table of word pairs, both addressed by
-hash.  Tables have a fixed size, so they can be sent to every task whatever
-the corpus holds.  A text's score is the mean over its words of how much worse
-the target model predicts them than the background model does.
+Two bigram models, one of the target texts and one of all texts, count every
+word and every pair of neighbouring words by its full hash.  A text's score is
+the mean over its words of how much worse the target model predicts them than
+the background model does.
+
+Neither the driver nor any task holds a whole model.  Texts are packed into
+blocks; a block names each of its words and pairs once, however often it
+occurs.  The names are dealt out by hash and added up, and each block gets
+back the counts of what it named.
 """
 
 from __future__ import annotations
@@ -13,53 +17,104 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meeplelens.llm.count_tables import add_up
 from meeplelens.llm.text_bytes import mix, pieces, words
+from meeplelens.session import checkpoint_root, fresh_dir
 
-WORD_BITS, PAIR_BITS = 16, 20
 SMOOTHING = 20.0
-_SIZE = (1 << WORD_BITS) + (1 << PAIR_BITS)
+BLOCK_BYTES = 1 << 23
+MIN_SLICES, SLICE_BYTES = 1024, 1 << 21
 
+_ONE = np.uint64(1)
 
-def _places(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every word: its place in the table, its predecessor's, the pair's, and its text.
 
-    The first word of a text follows a mark that no word has.
-    """
-    hashes, texts, _ = words(data, bounds)
-    before = np.zeros_like(hashes)
-    before[1:] = np.where(texts[1:] == texts[:-1], hashes[:-1], 0)
-    pair = mix(before * np.uint64(0x2545F4914F6CDD1D) + hashes)
-    place = lambda h, bits: (h >> np.uint64(64 - bits)).astype(np.int64)
-    return place(hashes, WORD_BITS), place(before, WORD_BITS), place(pair, PAIR_BITS) + (1 << WORD_BITS), texts
+def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each block of texts: its number, its bytes of text and its compressed rows."""
+    task, options = TaskContext.get().partitionId(), pa.ipc.IpcWriteOptions(compression="zstd")
+    for nth, (batch, data, _) in enumerate(pieces(batches, limit=BLOCK_BYTES)):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+            stream.write_batch(batch)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([(task << 32) + nth]), pa.array([len(data)]), pa.array([sink.getvalue().to_pybytes()])],
+            ["block", "size", "docs"])
 
 
-def count_words(docs: DataFrame) -> np.ndarray:
-    """Counts of word classes and pairs: row 0 over texts with ``target``, row 1 over all.
+def _read(packed: pa.Scalar) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's rows, and for every word its key, its pair's key, its text and whether it is the text's first.
 
-    The driver gets one table of fixed size.
+    Keys of words are even and those of pairs odd.  The first word of a text
+    follows a mark that no word has.
     """
-
-    def count(table: np.ndarray, batches: Iterable[pa.RecordBatch]) -> None:
-        tables = table.reshape(2, _SIZE)
-        for batch, data, bounds in pieces(batches):
-            target = batch.column(1).to_numpy(zero_copy_only=False)
-            word, _, pair, texts = _places(data, bounds)
-            for k, keep in ((0, target[texts]), (1, slice(None))):
-                tables[k] += np.bincount(np.concatenate([word[keep], pair[keep]]), minlength=_SIZE)
-
-    return add_up(docs.select("text", "target"), 2 * _SIZE, count).reshape(2, _SIZE)
-
-
-def losses(counts: np.ndarray, word: np.ndarray, before: np.ndarray, pair: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Loss in nats of each word under a model given by its counts."""
-    n_words = 1 << WORD_BITS
-    alone = (counts[word] + 1) / (counts[:n_words].sum() + n_words)
-    seen = np.where(first, SMOOTHING, counts[before])
-    return -np.log((np.minimum(counts[pair], seen) + SMOOTHING * alone) / (seen + SMOOTHING))
+    rows = pa.ipc.open_stream(packed.as_buffer()).read_all()
+    parts, done = [], 0
+    for batch, data, bounds in pieces(rows.to_batches()):
+        hashes, texts, _ = words(data, bounds)
+        first = np.ones(len(texts), bool)
+        first[1:] = texts[1:] != texts[:-1]
+        before = np.zeros_like(hashes)
+        before[1:] = np.where(first[1:], 0, hashes[:-1])
+        pair = mix(before * np.uint64(0x2545F4914F6CDD1D) + hashes)
+        parts.append((hashes & ~_ONE, pair | _ONE, texts + done, first))
+        done += batch.num_rows
+    return rows, *map(np.concatenate, zip(*parts, strict=True))
+
+
+def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Stretches of an array as binary values."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _values(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """All values of a column of binary values, one after another."""
+    return np.frombuffer(b"".join(x.as_buffer() for x in column), kind)
+
+
+def _name(slices: int):
+    """The distinct keys of each block in order, cut into ``slices`` ranges, with their uses in target and all texts."""
+    width = (1 << 64) // slices + 1
+    edges = np.array([k * width for k in range(1, slices)], np.uint64)
+
+    def name(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, packed in zip(batch.column(0), batch.column(1), strict=True):
+                rows, word, pair, texts, _ = _read(packed)
+                target = np.tile(rows.column("target").to_numpy()[texts], 2)
+                keys, index = np.unique(np.concatenate([word, pair]), return_inverse=True)
+                uses = np.stack([np.bincount(index[target], minlength=len(keys)), np.bincount(index, minlength=len(keys))], 1)
+                bounds = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
+                used = np.flatnonzero(np.diff(bounds))
+                bounds = np.append(bounds[used], len(keys))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(used), pa.array(np.full(len(used), block.as_py())), _binary(keys, bounds),
+                     _binary(uses.astype(np.int32).ravel(), 2 * bounds)], ["slice", "block", "keys", "uses"])
+
+    return name
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """Counts over all blocks of the keys that each block named; the first row also has the slice's totals of words."""
+    named = _values(table.column("keys"), np.uint64)
+    uses = _values(table.column("uses"), np.int32).reshape(-1, 2)
+    keys, index = np.unique(named, return_inverse=True)
+    counts = np.stack([np.bincount(index, column, len(keys)) for column in uses.T], 1).astype(np.int64)
+    word = keys & _ONE == 0
+    totals = np.zeros((3, table.num_rows), np.int64)
+    totals[:, 0] = word.sum(), *counts[word].sum(0)
+    bounds = np.cumsum([0, *(len(x.as_buffer()) // 8 for x in table.column("keys"))])
+    return pa.table([table.column("block"), table.column("slice"), _binary(counts[index].ravel(), 2 * bounds), *map(pa.array, totals)],
+                    ["block", "slice", "counts", "distinct", "in_target", "in_all"])
+
+
+def losses(word: np.ndarray, before: np.ndarray, pair: np.ndarray, first: np.ndarray, n_words: float, distinct: int) -> np.ndarray:
+    """Loss in nats of each word, given a model's counts of it, its predecessor and their pair."""
+    alone = (word + 1) / (n_words + distinct)
+    seen = np.where(first, SMOOTHING, before)
+    return -np.log((np.minimum(pair, seen) + SMOOTHING * alone) / (seen + SMOOTHING))
 
 
 def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -71,29 +126,37 @@ def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
     scaled to the target's number of words, so that smoothing acts on both
     alike.  Repeated rows count and score each time.
     """
+    spark = docs.sparkSession
+    checkpoint_root(spark)
     chosen = target.select(F.col("doc_id").alias("target_id")).where("target_id IS NOT NULL").distinct()
-    flagged = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("target_id"), "left").select(
-        "text", F.col("target_id").isNotNull().alias("target")
-    )
-    counts = count_words(flagged).astype(np.float32)
-    n_words = 1 << WORD_BITS
-    counts[1] *= counts[0, :n_words].sum() / max(1.0, counts[1, :n_words].sum())
-    model = docs.sparkSession.sparkContext.broadcast(counts)
-
-    def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, bounds in pieces(batches):
-            word, before, pair, texts = _places(data, bounds)
-            first = np.ones(len(texts), bool)
-            first[1:] = texts[1:] != texts[:-1]
-            n = np.bincount(texts, minlength=batch.num_rows)
-            near, far = (np.bincount(texts, losses(c, word, before, pair, first), batch.num_rows) / np.maximum(n, 1)
-                         for c in model.value)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, (n, near, far, near - far))],
-                                             ["doc_id", "n_words", "target_loss", "background_loss", "score"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        judge, "doc_id long, n_words long, target_loss double, background_loss double, score double"
-    )
+    flagged = docs.select(F.col("doc_id").cast("long"), "text").join(chosen, F.col("doc_id") == F.col("target_id"), "left").select(
+        "doc_id", "text", F.col("target_id").isNotNull().alias("target"))
+    blocks = flagged.mapInArrow(_pack, "block long, size long, docs binary").checkpoint()
+    size = blocks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    named = blocks.select("block", "docs").mapInArrow(
+        _name(max(MIN_SLICES, size // SLICE_BYTES)), "slice long, block long, keys binary, uses binary")
+    folder = fresh_dir(spark, "word_counts")
+    named.groupBy("slice").applyInArrow(
+        _add_up, "block long, slice long, counts binary, distinct long, in_target long, in_all long"
+    ).write.option("compression", "zstd").parquet(folder)
+    counted = spark.read.parquet(folder)
+    distinct, in_target, in_all = (x or 0 for x in counted.agg(F.sum("distinct"), F.sum("in_target"), F.sum("in_all")).first())
+
+    def judge(block: pa.Table, answers: pa.Table) -> pa.Table:
+        rows, word, pair, texts, first = _read(block.column("docs")[0])
+        index = np.unique(np.concatenate([word, pair]), return_inverse=True)[1]
+        counts = _values(answers.sort_by("slice").column("counts"), np.int64).reshape(-1, 2)
+        word, pair = index[:len(word)], index[len(word):]
+        before = np.concatenate([word[:1], word[:-1]])
+        n = np.bincount(texts, minlength=rows.num_rows)
+        near, far = (
+            np.bincount(texts, losses(c[word], c[before], c[pair], first, in_target, distinct), rows.num_rows) / np.maximum(n, 1)
+            for c in (counts[:, 0], counts[:, 1] * (in_target / max(1, in_all))))
+        return pa.table([rows.column("doc_id"), *map(pa.array, (n, near, far, near - far))],
+                        ["doc_id", "n_words", "target_loss", "background_loss", "score"])
+
+    return blocks.select("block", "docs").groupBy("block").cogroup(counted.select("block", "slice", "counts").groupBy("block")).applyInArrow(
+        judge, "doc_id long, n_words long, target_loss double, background_loss double, score double")
 
 
 def closeness_to_good_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import math
 import os
 import random
 import re
@@ -127,6 +128,32 @@ def test_language_model_prefers_texts_like_the_target(spark):
     assert (found[found.doc_id >= 200].score == 0).all()
 
 
+def test_language_model_counts_every_word_and_pair_by_itself(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 2000)
+    rows = [(i, " ".join([prose(i, 60), *(f"w{i}x{k}" for k in range(40))])) for i in range(30)]
+    chosen = set(range(10))
+    counts = [collections.Counter(), collections.Counter()]
+    for i, text in rows:
+        words = text.split()
+        for c in counts[i not in chosen:]:
+            c.update([*words, *zip([None, *words], words, strict=False)])
+    totals = [sum(n for k, n in c.items() if isinstance(k, str)) for c in counts]
+    counts[1] = {k: n * totals[0] / totals[1] for k, n in counts[1].items()}
+    distinct = sum(isinstance(k, str) for k in counts[1])
+
+    def loss(c, before, word):
+        seen = 20 if before is None else c.get(before, 0)
+        alone = (c.get(word, 0) + 1) / (totals[0] + distinct)
+        return -math.log((min(c.get((before, word), 0), seen) + 20 * alone) / (seen + 20))
+
+    target = spark.createDataFrame([(i,) for i in chosen], "doc_id long")
+    found = {r["doc_id"]: (r["target_loss"], r["background_loss"]) for r in lm_scoring.score_texts(table(spark, rows), target).collect()}
+    for i, text in rows:
+        words = text.split()
+        expected = [sum(loss(c, a, b) for a, b in zip([None, *words], words, strict=False)) / len(words) for c in counts]
+        assert found[i] == pytest.approx(expected)
+
+
 def test_pieces_equal_the_library_in_chunks_and_decode(spark, odd_rows):
     import sentencepiece
 
