@@ -22,10 +22,9 @@ WINDOW, STRIDE = 64, 32
 UNITS, WIDTH = 8, 8
 PAIR_BITS = 12
 SAMPLE_PER_CLASS = 1500
-SAMPLE_CHARS = 3000
-MIN_TEXTS, MIN_ERRORS = 5, 6.0
-STEPS, BATCH, RATE, DECAY = 120, 64, 0.02, {"pairs": 30.0}
-DOUBTED = (0.04, 0.3)
+SAMPLE_CHARS = 30_000
+MIN_TEXTS, MIN_ERRORS = 5, 4.0
+STEPS, BATCH, RATE, DECAY = 120, 128, 0.02, {"pairs": 30.0}
 HELD_OUT_FOLDS = 5
 TOXIC_FROM = 0.5
 
@@ -177,7 +176,8 @@ def train(texts: list[str], labels: np.ndarray, share: float, steps: int = STEPS
     """Fit the network by Adam; of each text, the window that looks most toxic so far is trained on.
 
     Both classes are drawn equally often; ``share`` is the true share of toxic
-    texts, to which the result is corrected.
+    texts, to which the result is corrected.  Every drawn text is learned,
+    however unlikely it looks: it may be of a rare kind, such as another language.
     """
     p = new_params(telling_words(texts, labels), seed)
     rng = np.random.default_rng(seed)
@@ -197,11 +197,7 @@ def train(texts: list[str], labels: np.ndarray, share: float, steps: int = STEPS
         order = np.lexsort((-odds, words.text))
         chosen = order[np.unique(words.text[order], return_index=True)[1]]
         truth = labels[batch][words.text[chosen]]
-        # Some labels are wrong: the least likely share of each class isn't learned.
-        surprise = np.where(truth == 1, -odds[chosen], odds[chosen])
-        ranked = [np.flatnonzero(truth == k)[np.argsort(surprise[truth == k], kind="stable")] for k in (0, 1)]
-        trusted = np.concatenate([r[:len(r) - int(len(r) * doubt)] for r, doubt in zip(ranked, DOUBTED, strict=True)])
-        g = gradients(p, words, chosen[trusted], vectors, truth[trusted])
+        g = gradients(p, words, chosen, vectors, truth)
         rate = RATE * min(1, 2 * (1 - step / (steps + 1)))
         for name in g:
             value = p[name]

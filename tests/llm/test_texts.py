@@ -22,6 +22,7 @@ from meeplelens.llm import (
     suffix_dedup,
     toxicity,
 )
+from tests.conftest import data_root
 
 DOCS = "doc_id long, text string, score double, label int, row long"
 
@@ -175,6 +176,16 @@ def test_classifiers_on_held_out_documents(spark, small_dir, job, label, least):
     assert (found.predicted == found[label]).mean() >= least
 
 
+def test_toxic_texts_are_found_in_every_language(spark):
+    folder = os.path.join(data_root(), "sf0.1")
+    known = spark.read.parquet(f"{folder}/labels.parquet").join(
+        spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang"), "doc_id")
+    found = toxicity.document_toxicity(spark, folder).join(known, "doc_id").where("held_out").toPandas()
+    recall = found[found.toxic == 1].groupby("lang").predicted.mean()
+    assert set(recall.index) == {"de", "en", "es", "fr"} and recall.min() >= 0.75, recall
+    assert (found.predicted == found.toxic).mean() >= 0.97
+
+
 def test_classifiers_with_odd_rows_and_no_labels(spark, odd_rows):
     docs = table(spark, odd_rows)
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
