@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 MASKS = ("1110011", "1101101", "1011110")
 SPAN = 7
-STEP = 4
 PASSAGE_WORDS = 20
 MIN_EQUAL = 0.8
 BROADCAST_SEEDS = 2_000_000
@@ -25,17 +24,17 @@ def word_hashes(text: str) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(texts: DataFrame, key: str, words: str, step: int) -> DataFrame:
-    """``key``, ``at`` and ``seed`` for every mask at every ``step``-th word; none in texts shorter than a mask."""
-    starts = F.when(F.size(words) >= SPAN, F.sequence(F.lit(1), F.size(words) - SPAN + 1, F.lit(step)))
+def _seeds(texts: DataFrame, key: str, words: str) -> DataFrame:
+    """``key``, ``at`` and ``seed`` for every mask at every word; none in texts shorter than a mask."""
+    starts = F.when(F.size(words) >= SPAN, F.sequence(F.lit(1), F.size(words) - SPAN + 1))
     spans = texts.select(
-        key, F.posexplode(F.transform(starts, lambda i: F.slice(words, i, SPAN))).alias("nth", "span")
+        key, F.posexplode(F.transform(starts, lambda i: F.slice(words, i, SPAN))).alias("at", "span")
     )
     hashes = F.array(*(
         F.xxhash64(F.lit(m), *(F.get("span", F.lit(k)) for k, on in enumerate(mask) if on == "1"))
         for m, mask in enumerate(MASKS)
     ))
-    return spans.select(key, (F.col("nth") * step).alias("at"), F.explode(hashes).alias("seed"))
+    return spans.select(key, "at", F.explode(hashes).alias("seed"))
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -49,11 +48,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     rows are reported once, and items without an id are left out.
     """
     items = benchmark.where("item_id IS NOT NULL").select("item_id", word_hashes("text").alias("item_words")).distinct()
-    seeds = _seeds(items, "item_id", "item_words", 1).withColumnRenamed("at", "item_at")
+    seeds = _seeds(items, "item_id", "item_words").withColumnRenamed("at", "item_at")
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
     texts = docs.select("doc_id", word_hashes("text").alias("words"))
-    hits = _seeds(texts, "doc_id", "words", STEP).join(seeds, "seed")
+    hits = _seeds(texts, "doc_id", "words").join(seeds, "seed")
     places = hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     by_text = places.join(items, "item_id").groupBy(F.col("doc_id").alias("hit_id")).agg(
         F.collect_list(F.struct("item_id", "item_words", "shift")).alias("places")
