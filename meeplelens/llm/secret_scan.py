@@ -26,6 +26,7 @@ ASSIGNMENT = re.compile(
 )
 ACCESS_KEY = re.compile(rb"AKIA[A-Z0-9]+")
 MIN_ASSIGNED, MIN_ACCESS, MIN_HEX, MIN_RANDOM = 6, 20, 24, 20
+MAX_PADDING = 6
 FALSE_DISCOVERY_RATE = 0.01
 
 _DIGITS, _LOWER, _UPPER = b"0123456789", b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -46,7 +47,7 @@ def _members(signs: bytes) -> np.ndarray:
 
 
 _HEX = _members(_DIGITS + _LOWER[:6])
-_TOKEN = _members(_DIGITS + _LOWER + _UPPER + b"+/_=-")
+_TOKEN = _members(_DIGITS + _LOWER + _UPPER + b"+/_-")
 
 
 def _two_sided(z: float) -> float:
@@ -110,6 +111,17 @@ def text_secrets(text: bytes, hex_runs: list[tuple[int, int]],
     return sorted(found)
 
 
+def _token_bytes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Which bytes belong to tokens: ``=`` does only as padding at a token's end, not between a name and its value."""
+    token = _TOKEN[data]
+    starts, ends = runs(data == ord("="), bounds)
+    goes_on = np.append(token, False)[ends] & ~np.isin(ends, bounds)
+    padding = (ends - starts <= MAX_PADDING) & ~goes_on
+    change = np.zeros(len(data) + 1, np.int8)
+    change[starts[padding]], change[ends[padding]] = 1, -1
+    return token | (np.cumsum(change[:-1], dtype=np.int8) > 0)
+
+
 def _runs_by_text(mask: np.ndarray, bounds: np.ndarray, least: int) -> dict[int, list[tuple[int, int]]]:
     starts, ends = runs(mask, bounds)
     keep = ends - starts >= least
@@ -132,7 +144,7 @@ def scan(docs: DataFrame) -> DataFrame:
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, bounds in pieces(batches):
             hexes = _runs_by_text(_HEX[data], bounds, MIN_HEX)
-            tokens = _runs_by_text(_TOKEN[data], bounds, MIN_RANDOM)
+            tokens = _runs_by_text(_token_bytes(data, bounds), bounds, MIN_RANDOM)
             counts, base, spans = np.zeros((4, batch.num_rows), np.int64), [], []
             for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
                 found = text_secrets(data[a:b].tobytes(), hexes.get(i, []), tokens.get(i, []))
@@ -161,7 +173,7 @@ def mask(docs: DataFrame, replacement: str = "[SECRET]") -> DataFrame:
     def hide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, bounds in pieces(batches):
             hexes = _runs_by_text(_HEX[data], bounds, MIN_HEX)
-            tokens = _runs_by_text(_TOKEN[data], bounds, MIN_RANDOM)
+            tokens = _runs_by_text(_token_bytes(data, bounds), bounds, MIN_RANDOM)
             texts = []
             for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
                 text, out, done = data[a:b].tobytes(), [], 0
