@@ -8,11 +8,13 @@ groups come from the links of all passes.
 
 Equal vectors act as one, with a weight.  A pair that meets in several passes
 counts in the first: each vector carries its place in all of them, so pairs
-needn't be written out to be told apart.
+needn't be written out to be told apart.  In groups too large for one block
+some pairs never meet, so their links are counted anew over all pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -25,8 +27,10 @@ from meeplelens.operators.graph import connected_components
 from meeplelens.session import checkpoint_root
 
 LEAST_COSINE = 0.9
-PASSES = 16
+MIN_PASSES = 16
+MISSED = 0.001
 BLOCK = 512
+TILE = 2048
 BITS = 62
 
 
@@ -42,6 +46,17 @@ def _usable(column: str) -> F.Column:
     return F.coalesce(good & F.exists(column, lambda x: x != 0), F.lit(False))
 
 
+def passes_needed(n: int, least: float = LEAST_COSINE, block: int = BLOCK) -> int:
+    """Passes after which a lone pair of cosine ``least`` among ``n`` vectors has met but for a share of ``MISSED``.
+
+    It meets in a pass if it agrees in so many bits that two blocks hold all vectors that share them.
+    """
+    agree = 1 - math.acos(min(1.0, max(-1.0, least))) / math.pi
+    if n <= 2 * block or agree in (0, 1):
+        return MIN_PASSES
+    return max(MIN_PASSES, math.ceil(math.log(MISSED) / math.log1p(-((n / (2 * block)) ** math.log2(agree)))))
+
+
 def _places(vectors: DataFrame, passes: int, block: int) -> DataFrame:
     """rep and blocks: for each pass, the number of the block of ``block`` neighbours that holds the vector."""
 
@@ -74,7 +89,9 @@ def _places(vectors: DataFrame, passes: int, block: int) -> DataFrame:
                 ["rep", "turn", "task", "place"])
 
     keyed = vectors.select("rep", "embedding").mapInArrow(project, "rep long, turn long, bits long")
-    laid = keyed.repartitionByRange("turn", "bits", "rep").sortWithinPartitions("turn", "bits", "rep").mapInArrow(
+    # Vectors with equal bits stand in another order in each pass, so that other ones meet.
+    order = ["turn", "bits", F.xxhash64("turn", "rep")]
+    laid = keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         number, "rep long, turn long, task long, place long").checkpoint()
     before = Window.partitionBy("turn").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     starts = laid.groupBy("turn", "task").count().select(
@@ -119,14 +136,51 @@ def _compare(least: float):
     return compare
 
 
-def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE, passes: int = PASSES, block: int = BLOCK) -> DataFrame:
+def _count_links(least: float):
+    """Links between two tiles of a group, or within one, as sums for each vector."""
+
+    def count(table: pa.Table) -> pa.Table:
+        rep, weight, tile, low, high = (table.column(c).to_numpy() for c in ("rep", "weight", "tile", "low", "high"))
+        rows = _matrix(table.column("embedding"))
+        rows /= np.abs(rows).max(1, keepdims=True)
+        rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+        a, b = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
+        near = rows[a] @ rows[b].T >= least
+        links = np.zeros(len(rep), np.int64)
+        if low[0] == high[0]:
+            np.fill_diagonal(near, False)
+        else:
+            links[b] = weight[a] @ near
+        links[a] = near @ weight[b]
+        return pa.table({"rep": rep, "links": links})
+
+    return count
+
+
+def _links_in_large_groups(distinct: DataFrame, groups: DataFrame, least: float, block: int) -> DataFrame:
+    """node and all_links of the vectors in groups of more than ``block``, from all pairs of a group, tile by tile."""
+    # There are few large groups, at most one for every ``block`` vectors.
+    large = F.broadcast(groups.groupBy("component").count().where(F.col("count") > block).select(
+        "component", F.ceil(F.col("count") / TILE).alias("tiles")))
+    members = distinct.join(groups.join(large, "component"), F.col("rep") == F.col("node")).select(
+        "component", "rep", "weight", "embedding", "tiles", F.pmod(F.xxhash64("rep"), "tiles").alias("tile"))
+    pairs = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))).select(
+        "component", "rep", "weight", "embedding", "tile",
+        F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
+    return pairs.groupBy("component", "low", "high").applyInArrow(_count_links(least), "rep long, links long").groupBy(
+        F.col("rep").alias("node")).agg(F.sum("links").alias("all_links"))
+
+
+def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE, passes: int | None = None, block: int = BLOCK) -> DataFrame:
     """Link the rows of ``vectors(vec_id, embedding)`` whose cosine is at least ``least``.
 
     Columns: vec_id, n_links, component_id (smallest vec_id that links lead
     to, itself included) and kept (it is the smallest).  Vectors that are
     null, zero or hold null or infinite components link with nothing.  Links
-    between equal vectors are all found; of the others, those that stand
-    within a block of each other in some pass.
+    between equal vectors are all found, and so are those within groups of
+    more than ``block`` different vectors; of the others, those that stand
+    within a block of each other in some pass.  Without ``passes``, their
+    number follows that of the vectors.
     """
     checkpoint_root(vectors.sparkSession)
     keys = [F.xxhash64("embedding").alias("k1"), F.xxhash64(F.lit(1), "embedding").alias("k2")]
@@ -134,6 +188,8 @@ def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE, passes: int =
     distinct = vectors.where(_usable("embedding")).select("vec_id", *keys, "embedding").groupBy("k1", "k2").agg(
         F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("weight"), F.first("embedding").alias("embedding")
     ).where("rep IS NOT NULL").checkpoint()
+    if passes is None:
+        passes = passes_needed(distinct.count(), least, block)
     placed = distinct.join(_places(distinct, passes, block), "rep").select(
         "rep", "weight", "embedding", "blocks", F.posexplode("blocks").alias("turn", "block"))
     tiles = placed.select("rep", "weight", "embedding", "blocks", F.col("turn").cast("long").alias("turn"), F.explode(F.array(
@@ -144,8 +200,9 @@ def near_vectors(vectors: DataFrame, least: float = LEAST_COSINE, passes: int =
     groups = connected_components(distinct.select(F.col("rep").alias("node")),
                                   found.select(F.col("rep").alias("a"), F.col("low").alias("b")))
     counts = found.groupBy(F.col("rep").alias("node")).agg(F.sum("links").alias("links"))
-    known = distinct.join(groups.join(counts, "node", "left"), F.col("rep") == F.col("node")).select(
-        "k1", "k2", "component", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("links"), F.lit(True).alias("usable"))
+    whole = _links_in_large_groups(distinct, groups, least, block)
+    known = distinct.join(groups.join(counts, "node", "left").join(whole, "node", "left"), F.col("rep") == F.col("node")).select(
+        "k1", "k2", "component", (F.coalesce("all_links", "links", F.lit(0)) + F.col("weight") - 1).alias("links"), F.lit(True).alias("usable"))
     joined = rows.join(known, ["k1", "k2", "usable"], "left")
     component = F.coalesce("component", "vec_id")
     return joined.select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),

@@ -25,6 +25,18 @@ def test_vector_links_match_brute_force(spark):
     assert (found.kept == (found.index == found.component_id)).all()
 
 
+def test_all_links_of_large_tight_groups_are_counted(spark):
+    rng = np.random.default_rng(4)
+    rows = [(k, (1 + 0.001 * rng.standard_normal(16)).tolist()) for k in range(3000)]
+    vectors = spark.createDataFrame([*rows, (3000, rows[0][1])], "vec_id long, embedding array<float>")
+    found = vector_dedup.near_vectors(vectors, block=64, passes=8).toPandas()
+    assert (found.n_links == 3000).all() and (found.component_id == 0).all()
+
+
+def test_passes_follow_the_number_of_vectors():
+    assert vector_dedup.passes_needed(1000) == 16 < vector_dedup.passes_needed(10**6) < vector_dedup.passes_needed(10**7)
+
+
 def test_stages_keep_clean_documents_once(spark, tiny_dir):
     docs = spark.read.parquet(f"{tiny_dir}/documents.parquet")
     odd = spark.createDataFrame([(None, None, None, None, None), (None, "text", "en", None, 4), (10**9, None, None, None, None)],
