@@ -306,8 +306,8 @@ def encode_texts(docs: DataFrame, model: str, chunk_chars: int = CHUNK_CHARS) ->
         _encode_giants(rows.where(giant), model, chunk_chars))
 
 
-def decode_texts(encoded: DataFrame, model: str) -> DataFrame:
-    """doc_id and text of every row of ``encoded(doc_id, ids)``; null ids give a null text."""
+def with_texts(encoded: DataFrame, model: str) -> DataFrame:
+    """doc_id, ids and the decoded text of every row of ``encoded(doc_id, ids)``; null ids give a null text."""
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load(model)
@@ -315,13 +315,23 @@ def decode_texts(encoded: DataFrame, model: str) -> DataFrame:
             for start in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(start, _ROWS)
                 texts = [codec.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in part.column(1)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string())],
+                                                 ["doc_id", "ids", "text"])
+
+    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
+
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, text string")
+def decode_texts(encoded: DataFrame, model: str) -> DataFrame:
+    """doc_id and text of every row of ``encoded(doc_id, ids)``; null ids give a null text."""
+    return with_texts(encoded, model).select("doc_id", "text")
 
 
 def document_pieces(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
-    """Piece ids of all documents; the folder of tokenizer files defaults to ``TOKENIZER_DIR``."""
+    """Piece ids of all documents and a checksum of the text that they decode to.
+
+    The folder of tokenizer files defaults to ``TOKENIZER_DIR``.
+    """
     model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = encode_texts(spark.read.parquet(f"{sf_dir}/documents.parquet"), model)
-    return encoded.select("doc_id", "ids", F.size("ids").alias("n_pieces"))
+    return with_texts(encoded, model).select(
+        "doc_id", "ids", F.size("ids").alias("n_pieces"), F.sha2("text", 256).alias("text_sha256"))
