@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 20
 
@@ -105,3 +106,35 @@ def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     """Hash of every white-space separated word with A-Z lower-cased, its text and its first byte."""
     starts, ends = runs(~WHITE_SPACE[data], bounds)
     return SubstringHashes(LOWER[data]).between(starts, ends), owner(starts, bounds), starts
+
+
+def joined(entries: pa.Array, ids: pa.Array) -> pa.Array:
+    """For each list of ids the byte strings they index in ``entries`` (large binary), one after another.
+
+    A null list stays null.
+    """
+    lengths = ids.value_lengths().fill_null(0).to_numpy()
+    chosen = entries.take(ids.flatten())
+    _, offsets, data = chosen.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[:len(chosen) + 1][np.append(0, np.cumsum(lengths))]
+    out = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(bounds), data or pa.py_buffer(b"")])
+    return pc.if_else(ids.is_valid(), out, pa.scalar(None, pa.large_binary()))
+
+
+def tokens(data: np.ndarray, bounds: np.ndarray, member: np.ndarray,
+           fold: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of every maximal run of ``member`` bytes within a text.
+
+    ``fold`` maps bytes before hashing.  Hashes are made for a stretch of
+    ``PIECE_BYTES`` at a time, so a long text needs little more memory than its bytes.
+    """
+    starts, ends = runs(member[data], bounds)
+    hashes, done = np.zeros(len(starts), np.uint64), 0
+    while done < len(starts):
+        first = starts[done]
+        stop = max(done + 1, int(np.searchsorted(ends, first + PIECE_BYTES, "right")))
+        part = data[first:ends[stop - 1]]
+        hashes[done:stop] = SubstringHashes(part if fold is None else fold[part]).between(
+            starts[done:stop] - first, ends[done:stop] - first)
+        done = stop
+    return hashes, starts, ends
