@@ -204,8 +204,9 @@ def _search_bundle(docs: DataFrame, bundle: list[tuple[int | None, np.ndarray]],
     owners = np.zeros(len(df), np.int64)
     owners[order] = np.minimum(np.cumsum(df[order]) * OWNERS // max(1, df.sum()), OWNERS - 1)
     owned = spark.createDataFrame([(t, int(o)) for t, o in enumerate(owners)], "term int, owner int")
+    # A slice's number is its scan task, then its place there: counted on from one to the next, they fill shelves evenly.
     shelves = max(1, -(-n_rows // SHELF_DOCS), -(-n_terms // SHELF_TERMS))
-    counted = counted.withColumn("shelf", F.pmod(F.xxhash64("slice"), F.lit(shelves)))
+    counted = counted.withColumn("shelf", (F.shiftright("slice", 32) + F.col("slice").bitwiseAND((1 << 32) - 1)) % shelves)
     travelling = counted.where("term = -1").select("shelf", "slice", "uses", "ids").groupBy("shelf").applyInArrow(
         _begin(n_docs, n_terms, len(items)), _BUNDLE)
     postings = counted.select("shelf", "slice", "term", "docs", "uses").join(F.broadcast(owned), "term")
