@@ -5,6 +5,10 @@ object and its ``games`` field is an array (possibly empty).  Spark's JSON
 readers stop after the first value and ignore what follows, so the body is
 wrapped in brackets first: trailing text then breaks the parse, and a second
 value shows up as a second array element.
+
+The first check parses strictly and rejects objects that repeat a key.  Bodies
+it can't parse get a second one that accepts them, so a page whose service wrote
+a key twice keeps its games; of repeated keys, the last value counts.
 """
 
 from __future__ import annotations
@@ -36,6 +40,8 @@ PAGE_DOCUMENT = T.StructType([T.StructField("games", T.ArrayType(GAME_ELEMENT))]
 
 END = "~end~"
 
+PLAIN_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 REASONS = ("null_body", "not_json", "no_games", "games_not_array")
 
 
@@ -48,6 +54,22 @@ def _wrapped(body: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END}"]')))
 
 
+def _reason_if_keys_repeat(body: Column) -> Column:
+    """The check of a body that the strict parse rejects: complete otherwise, with a games array?"""
+    values = F.from_json(F.concat(F.lit("["), body, F.lit(f',"{END}"]')), "array<string>", PLAIN_JSON)
+    document = F.get(values, 0)
+    return (
+        F.when(~((F.size(values) == 2) & F.get(values, 1).eqNullSafe(F.lit(END))) | values.isNull(), F.lit("not_json"))
+        .when(F.from_json(document, "games string", PLAIN_JSON)["games"].isNull(), F.lit("no_games"))
+        .when(listed_games(document).isNull(), F.lit("games_not_array"))
+    )
+
+
+def listed_games(body="body") -> Column:
+    """The elements of the games array as JSON text, null if there is no such array."""
+    return F.from_json(_col(body), "games array<string>", PLAIN_JSON)["games"]
+
+
 def _reason(body: Column, wrapped: Column) -> Column:
     ends = F.try_variant_get(wrapped, "$[1]", "string").eqNullSafe(F.lit(END)) & F.try_variant_get(
         wrapped, "$[2]", "variant").isNull()
@@ -56,7 +78,8 @@ def _reason(body: Column, wrapped: Column) -> Column:
     games_array = F.try_variant_get(wrapped, "$[0].games", "array<variant>")
     return (
         F.when(body.isNull(), F.lit("null_body"))
-        .when(wrapped.isNull() | first.isNull() | ~ends, F.lit("not_json"))
+        .when(wrapped.isNull(), _reason_if_keys_repeat(body))
+        .when(first.isNull() | ~ends, F.lit("not_json"))
         .when(games.isNull() | F.is_variant_null(games), F.lit("no_games"))
         .when(games_array.isNull(), F.lit("games_not_array"))
     )
@@ -85,7 +108,8 @@ def with_body_reason(pages: DataFrame, body: str = "body", out: str = "reason",
     games_array = F.try_variant_get(F.col(wrapped), "$[0].games", "array<variant>")
     parsed = parsed.withColumn(out, reason)
     if games_count:
-        parsed = parsed.withColumn(games_count, F.when(F.col(out).isNull(), F.size(games_array)))
+        parsed = parsed.withColumn(games_count, F.when(
+            F.col(out).isNull(), F.coalesce(F.size(games_array), F.size(listed_games(body)))))
     return parsed.drop(wrapped)
 
 

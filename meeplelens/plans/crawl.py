@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meeplelens.functions.columns import parse_price
-from meeplelens.functions.pages import with_body_reason
+from meeplelens.functions.pages import listed_games, with_body_reason
 from meeplelens.operators.ordered import with_last_seen
 from meeplelens.plans.pages import landed_page_snapshot, page_games_scan
 from meeplelens.plans.records import current_game_catalog
@@ -276,14 +276,17 @@ def page_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     good = with_body_reason(raw).where(F.col("reason").isNull()).dropDuplicates(["page_id"])
     elements = good.select(
         "page_id",
-        F.explode(F.try_variant_get(F.parse_json("body"), "$.games", "array<variant>")).alias("g"),
+        F.explode(F.try_variant_get(F.try_parse_json("body"), "$.games", "array<variant>")).alias("g"),
     ).where(F.col("g").isNotNull() & ~F.is_variant_null("g"))
     elements.createOrReplaceTempView("_game_elements")
     kv = spark.sql(
-        "SELECT e.page_id, kv.key, schema_of_variant(kv.value) AS s, "
-        "try_variant_get(kv.value, '$', 'bigint') IS NOT NULL AS is_long "
-        "FROM _game_elements e, LATERAL variant_explode(e.g) AS kv"
+        "SELECT e.page_id, kv.key, kv.value FROM _game_elements e, LATERAL variant_explode(e.g) AS kv"
     )
+    # Pages that repeat a key have no variant; their elements are read one by one.
+    texts = good.where(F.try_parse_json("body").isNull()).select("page_id", F.explode(listed_games()).alias("g"))
+    kv = kv.unionByName(texts.select("page_id", F.explode(F.from_json("g", "map<string,variant>")).alias("key", "value")))
+    kv = kv.select("page_id", "key", F.schema_of_variant("value").alias("s"),
+                   F.try_variant_get("value", "$", "bigint").isNotNull().alias("is_long"))
     return kv.groupBy("key", _json_kind(F.col("s"), F.col("is_long")).alias("kind")).agg(
         F.count(F.lit(1)).alias("n_elements"), F.count_distinct("page_id").alias("n_pages")
     )
