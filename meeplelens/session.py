@@ -74,3 +74,9 @@ def list_subdirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
         for s in fs.listStatus(hpath)
         if s.isDirectory() and s.getPath().getName().startswith(prefix)
     )
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has written."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
