@@ -84,6 +84,29 @@ def fetch_pages(manifest: DataFrame, parallelism: int = 8, timeout: float = 30.0
     return manifest.repartition(parallelism).mapInPandas(_fetch_batches(timeout, retries), FETCHED)
 
 
+def page_service(url_template: str, parallelism: int = 8, timeout: float = 30.0):
+    """A fetch function for refresh runs that asks a live service, ``url_template`` holding ``%d`` for the offset.
+
+    Each request is made once, as the run itself repeats failed ones.  An
+    unreachable page lands with status 0 and no body.
+    """
+    schema = T.StructType([T.StructField("crawl_id", T.LongType()), *FETCHED.fields])
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for crawl_id, skip in zip(batch["crawl_id"], batch["skip"]):
+                url = url_template % skip
+                try:
+                    status, body = _fetch_one(url, timeout, retries=0)
+                except RuntimeError:
+                    status, body = 0, None
+                rows.append((int(crawl_id), int(skip), url, status, datetime.now(timezone.utc), body))
+            yield pd.DataFrame(rows, columns=schema.fieldNames())
+
+    return lambda requests: requests.repartition(parallelism).mapInPandas(ask, schema)
+
+
 def land_fetched(fetched: DataFrame, path: str, crawl_id: int) -> None:
     """Append fetched pages, unparsed, to the landed pages table, where the page jobs read them.
 
