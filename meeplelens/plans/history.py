@@ -77,23 +77,27 @@ def _runs_of(priced: DataFrame, keep_last: bool) -> DataFrame:
     return runs.select(*cols)
 
 
-def merge_price_history(stored: DataFrame, new_records: DataFrame, landed: DataFrame) -> DataFrame:
-    """Fold records not merged before into a stored price history.
+HISTORY_KEY = ["game_id", "valid_from", "first_record_id"]
+HISTORY_COLUMNS = [*HISTORY_KEY, "price_value", "valid_to", "n_records", "last_polled_at", "last_record_id"]
+
+
+def price_history_changes(stored: DataFrame, new_records: DataFrame, landed: DataFrame) -> DataFrame:
+    """What records not merged before change in a stored price history: new and changed intervals, and ``removed`` ones.
 
     ``stored`` is a history with run bookkeeping (``price_runs(...,
     keep_last=True)``), ``landed`` the landed feed including the new records.
-    A game whose new records all follow its open run keeps its closed
-    intervals as stored: the open run is extended or closed and new runs
-    are appended.  Only a game that received a record older than the end of
-    its open run - which can split a closed interval - is recomputed from the
-    landed feed.  Returns the complete new history.
+    A game whose new records all follow its open run has that run extended or
+    closed, and new runs appended.  Only a game that received a record older
+    than the end of its open run - which can split a closed interval - is
+    recomputed from the landed feed, and of it only the differences are
+    returned.
     """
     new = _priced(new_records)
     first_new = new.groupBy("game_id").agg(F.min(F.struct("polled_at", "record_id")).alias("_first"))
     open_runs = stored.where(F.col("valid_to").isNull()).select(
         "game_id", F.struct(F.col("last_polled_at").alias("polled_at"), F.col("last_record_id").alias("record_id")).alias("_end"),
         F.col("price_value").alias("_open_price"), F.col("valid_from").alias("_open_from"),
-        F.col("n_records").alias("_open_n"),
+        F.col("n_records").alias("_open_n"), F.col("first_record_id").alias("_open_first"),
     )
     touched = first_new.join(open_runs, "game_id", "left")
     late = touched.where(F.col("_end").isNotNull() & (F.col("_first") <= F.col("_end"))).select("game_id")
@@ -105,32 +109,32 @@ def merge_price_history(stored: DataFrame, new_records: DataFrame, landed: DataF
         F.col("_open_price").alias("price_value"),
     )
     fresh = _runs_of(new.join(in_order.select("game_id"), "game_id", "left_semi").unionByName(seeds), True)
-    info = in_order.select("game_id", "_end", "_open_from", "_open_n")
+    info = in_order.select("game_id", "_end", "_open_from", "_open_n", "_open_first")
     marked = fresh.join(info, "game_id", "left").withColumn(
         "_continues",
         F.coalesce(F.struct("valid_from", "first_record_id") == F.col("_end"), F.lit(False)),
     )
     # The run starting at the seed continues the open run: same start, counts added.
     continued = marked.where(F.col("_continues")).select(
-        "game_id", "price_value", F.col("_open_from").alias("valid_from"), "valid_to",
-        (F.col("_open_n") + F.col("n_records") - 1).alias("n_records"), "last_polled_at", "last_record_id",
+        "game_id", F.col("_open_from").alias("valid_from"), F.col("_open_first").alias("first_record_id"), "price_value",
+        "valid_to", (F.col("_open_n") + F.col("n_records") - 1).alias("n_records"), "last_polled_at", "last_record_id",
     )
     appended = marked.where(~F.col("_continues")).select(*HISTORY_COLUMNS)
-    untouched_open = stored.where(F.col("valid_to").isNull()).join(in_order.select("game_id"), "game_id", "left_anti")
-    untouched_open = untouched_open.join(late, "game_id", "left_anti")
-    closed_kept = stored.join(late, "game_id", "left_anti").where(F.col("valid_to").isNotNull())
 
-    recomputed = _runs_of(_priced(landed.join(late, "game_id", "left_semi")), True)
+    before = stored.join(late, "game_id", "left_semi").select(*HISTORY_COLUMNS)
+    after = _runs_of(_priced(landed.join(late, "game_id", "left_semi")), True).select(*HISTORY_COLUMNS)
+    removed = before.join(after.select(*HISTORY_KEY), HISTORY_KEY, "left_anti")
     return (
-        closed_kept.select(*HISTORY_COLUMNS)
-        .unionByName(untouched_open.select(*HISTORY_COLUMNS))
-        .unionByName(continued.select(*HISTORY_COLUMNS))
-        .unionByName(appended)
-        .unionByName(recomputed.select(*HISTORY_COLUMNS))
+        continued.unionByName(appended).unionByName(after.subtract(before)).withColumn("removed", F.lit(False))
+        .unionByName(removed.withColumn("removed", F.lit(True)))
     )
 
 
-HISTORY_COLUMNS = ["game_id", "price_value", "valid_from", "valid_to", "n_records", "last_polled_at", "last_record_id"]
+def merge_price_history(stored: DataFrame, new_records: DataFrame, landed: DataFrame) -> DataFrame:
+    """The complete price history after ``price_history_changes``."""
+    changes = price_history_changes(stored, new_records, landed)
+    return stored.select(*HISTORY_COLUMNS).join(changes.select(*HISTORY_KEY), HISTORY_KEY, "left_anti").unionByName(
+        changes.where(~F.col("removed")).drop("removed"))
 
 
 def price_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from meeplelens.functions.columns import clean_name, parse_price, utc_day
 from meeplelens.functions.pages import mechanic_ids
 from meeplelens.session import path_exists
+from meeplelens.sinks import write_by_day
 
 RECORD_COLUMNS = (
     "record_id", "game_id", "polled_at", "received_at", "source", "name", "rank",
@@ -54,7 +55,7 @@ def land_records(records: DataFrame, path: str) -> DataFrame:
         stored = spark.read.parquet(path).where(F.col("day").isin(days)).select("day", "record_id")
         new = new.join(stored, ["day", "record_id"], "left_anti")
     new = new.checkpoint()
-    new.write.mode("append").partitionBy("day").parquet(path)
+    write_by_day(new, path, "record_id", mode="append")
     return new
 
 
@@ -118,26 +119,21 @@ def winner_struct(mechanics: Column, raw: tuple[str, ...] = _WINNER_FIELDS) -> C
     return F.struct(*fields)
 
 
+def catalog_value(column: str, record: str = "w") -> Column:
+    """A catalog column as cleaned from the winning record in struct ``record``."""
+    raw = F.col(f"{record}.{'price' if column == 'price_value' else column}")
+    if column == "name":
+        return clean_name(raw)
+    if column == "price_value":
+        return parse_price(raw)
+    if column == "year_published":
+        return F.when(raw != 0, raw)
+    return raw
+
+
 def finish_catalog(latest: DataFrame, columns: tuple[str, ...] = CATALOG_COLUMNS) -> DataFrame:
-    derived = {
-        "record_id": F.col("w.record_id"),
-        "polled_at": F.col("w.polled_at"),
-        "name": clean_name(F.col("w.name")) if "name" in columns else None,
-        "price_value": parse_price(F.col("w.price")) if "price_value" in columns else None,
-        "year_published": F.when(F.col("w.year_published") != 0, F.col("w.year_published"))
-        if "year_published" in columns else None,
-        "mechanic_ids": F.col("w.mechanic_ids") if "mechanic_ids" in columns else None,
-        "n_records": F.col("n_records").cast("long") if "n_records" in columns else None,
-    }
-    out = []
-    for c in columns:
-        if c == "game_id":
-            out.append(F.col("game_id"))
-        elif derived.get(c) is not None:
-            out.append(derived[c].alias(c))
-        else:
-            out.append(F.col(f"w.{c}").alias(c))
-    return latest.select(*out)
+    own = {"game_id": F.col("game_id"), "n_records": F.col("n_records").cast("long") if "n_records" in columns else None}
+    return latest.select(*[(own[c] if c in own else catalog_value(c)).alias(c) for c in columns])
 
 
 def current_catalog(records: DataFrame, fields=None) -> DataFrame:
