@@ -17,28 +17,31 @@ def minhash_signature(items, n: int):
     return F.array(*[F.array_min(F.transform(items, lambda x, k=k: F.xxhash64(F.lit(k), x))) for k in range(n)])
 
 
+def _similar_sets(sets: DataFrame, threshold: float, bands: int, rows: int) -> DataFrame:
+    """Pairs ``a`` and ``b`` of different ``sets(rep, items)`` with their exact Jaccard coefficient."""
+    sig = sets.select("rep", minhash_signature(F.col("items"), bands * rows).alias("sig"))
+    keyed = sig.select("rep", F.posexplode(
+        F.array(*[F.xxhash64(F.slice("sig", b * rows + 1, rows)) for b in range(bands)])).alias("band", "bucket"))
+    met = keyed.withColumnRenamed("rep", "a").join(keyed.withColumnRenamed("rep", "b"), ["band", "bucket"]).where("a < b")
+    scored = met.select("a", "b").distinct()
+    for side in "ab":
+        scored = scored.join(sets.select(F.col("rep").alias(side), F.col("items").alias(f"items_{side}")), side)
+    jaccard = F.size(F.array_intersect("items_a", "items_b")) / F.size(F.array_union("items_a", "items_b"))
+    return scored.select("a", "b", jaccard.alias("est_jaccard")).where(F.col("est_jaccard") >= threshold)
+
+
 def near_duplicate_pairs(sets: DataFrame, threshold: float = 0.8, bands: int = 8, rows: int = 5,
                          id_col: str = "game_id", items_col: str = "items") -> DataFrame:
     """Pairs (a < b) with exact Jaccard of at least ``threshold`` among MinHash candidates.
 
-    Columns: ``<id>_a``-style names ``game_a``, ``game_b`` and ``est_jaccard``.
+    Games with equal sets are compared as one and only told apart in the
+    result.  Columns: ``game_a``, ``game_b`` and ``est_jaccard``.
     """
-    sig = sets.select(id_col, items_col, minhash_signature(F.col(items_col), bands * rows).alias("sig"))
-    keyed = sig.select(
-        id_col,
-        F.posexplode(
-            F.array(*[F.xxhash64(F.slice("sig", b * rows + 1, rows)) for b in range(bands)])
-        ).alias("band", "bucket"),
-    )
-    left = keyed.select(F.col(id_col).alias("game_a"), "band", "bucket")
-    right = keyed.select(F.col(id_col).alias("game_b"), "band", "bucket")
-    candidates = left.join(right, ["band", "bucket"]).where(F.col("game_a") < F.col("game_b")).select(
-        "game_a", "game_b"
-    ).distinct()
-    a = sets.select(F.col(id_col).alias("game_a"), F.col(items_col).alias("ia"))
-    b = sets.select(F.col(id_col).alias("game_b"), F.col(items_col).alias("ib"))
-    scored = candidates.join(a, "game_a").join(b, "game_b").select(
-        "game_a", "game_b",
-        (F.size(F.array_intersect("ia", "ib")) / F.size(F.array_union("ia", "ib"))).alias("est_jaccard"),
-    )
-    return scored.where(F.col("est_jaccard") >= threshold)
+    games = sets.select(F.col(id_col).alias("game"), F.array_sort(F.array_distinct(items_col)).alias("items"))
+    classes = games.groupBy("items").agg(F.min("game").alias("rep"))
+    members = games.join(classes, "items").select("game", "rep")
+    pairs = _similar_sets(classes, threshold, bands, rows).unionByName(
+        classes.select(F.col("rep").alias("a"), F.col("rep").alias("b"), F.lit(1.0).alias("est_jaccard")))
+    both = pairs.join(members.toDF("x", "a"), "a").join(members.toDF("y", "b"), "b")
+    return both.where((F.col("a") != F.col("b")) | (F.col("x") < F.col("y"))).select(
+        F.least("x", "y").alias("game_a"), F.greatest("x", "y").alias("game_b"), "est_jaccard")
