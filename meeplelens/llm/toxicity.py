@@ -219,17 +219,25 @@ def score_bytes(p: Params, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return _sigmoid(np.clip(odds, -40, 40))
 
 
-def fit(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Params:
-    """Train on at most ``per_class`` texts of each class of ``labelled(doc_id, text, toxic)``.
+def training_ids(docs: DataFrame, labels: DataFrame, toxic: int, per_class: int) -> DataFrame:
+    """The labelled documents of one class to learn from: doc_id and toxic, without their texts."""
+    short = docs.where(F.length("text") <= SAMPLE_CHARS).select("doc_id")
+    return labels.where(F.col("toxic") == toxic).join(short, "doc_id").select("doc_id", "toxic").distinct().orderBy(
+        F.xxhash64("doc_id"), "doc_id").limit(per_class)
+
+
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Params:
+    """Train on at most ``per_class`` texts of each class of ``labels(doc_id, toxic)``.
 
     They are those of up to ``SAMPLE_CHARS`` characters whose ids have the
-    smallest hashes, so the same texts are chosen each time.
+    smallest hashes, so the same texts are chosen each time.  Only the chosen
+    texts leave their place.
     """
-    known = labelled.where("toxic IN (0, 1) AND text IS NOT NULL")
-    counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    short = known.where(F.length("text") <= SAMPLE_CHARS)
-    rows = [r for k in (0, 1) for r in short.where(F.col("toxic") == k).orderBy(
-        F.xxhash64("doc_id"), "doc_id", "text").limit(per_class).select("text", "toxic").collect()]
+    counts = {r["toxic"]: r["count"] for r in labels.where("toxic IN (0, 1)").groupBy("toxic").count().collect()}
+    ids = [tuple(r) for k in (0, 1) for r in training_ids(docs, labels, k, per_class).collect()]
+    chosen = docs.sparkSession.createDataFrame([(*row, k) for k, row in enumerate(ids)], "doc_id long, toxic int, place int")
+    rows = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id").groupBy(
+        "place", "toxic").agg(F.min("text").alias("text")).orderBy("place").collect()
     share = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
     return train([r["text"] for r in rows], np.array([r["toxic"] for r in rows], int), share)
 
@@ -244,7 +252,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_FOLDS == 0
     model = docs.sparkSession.sparkContext.broadcast(
-        fit(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic").where(~held_out), "doc_id")))
+        fit(docs.select("doc_id", "text"), labels.select("doc_id", "toxic").where(~held_out)))
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, bounds in pieces(batches):
