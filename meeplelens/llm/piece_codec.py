@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meeplelens.llm.text_bytes import joined
 from meeplelens.session import checkpoint_root
 
 SPACE = "▁"
@@ -57,14 +58,16 @@ class PieceModel:
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
+        self.library = model
         ids = range(model.vocab_size())
         self.texts = [model.id_to_piece(i) for i in ids]
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self.ids = {self.texts[i]: i for i in plain}
         self.order = {self.texts[i]: (-model.get_score(i)) for i in plain}
         self.bytes = {int(self.texts[i][1:-1], 16): i for i in ids if model.is_byte(i)}
-        self.values = {i: value for value, i in self.bytes.items()}
-        self.silent = {i for i in ids if model.is_control(i)}
+        values = {i: bytes([value]) for value, i in self.bytes.items()}
+        self.spelled = pa.array([b"" if model.is_control(i) else values.get(i, self.texts[i].replace(SPACE, " ").encode())
+                                 for i in ids], pa.large_binary())
         self.longest = max(map(len, self.ids))
         self.joints = {a + b for piece in self.ids for a, b in zip(piece, piece[1:], strict=False)}
         # No piece goes on from a letter to a space, so words are encoded one by one, unless a model has such pieces.
@@ -155,11 +158,10 @@ class PieceModel:
         """Ids of a normalised text, or of a part of one that begins and ends between pieces."""
         return list(chain.from_iterable(map(self.words.__getitem__, self.stretches(text))))
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of a list of ids, without the space that encoding puts first."""
-        out = b"".join(bytes([self.values[i]]) if i in self.values else self.texts[i].encode()
-                       for i in ids if i not in self.silent)
-        return out.decode(errors="replace").replace(SPACE, " ").removeprefix(" ")
+    def decode(self, ids: pa.Array) -> list[str | None]:
+        """The text of each list of ids, without the space that encoding puts first; null for null."""
+        return [x.as_buffer().to_pybytes().decode(errors="replace").removeprefix(" ") if x.is_valid else None
+                for x in joined(self.spelled, ids)]
 
     def states(self, text: str, cut: int) -> list[State]:
         """Pieces that start before a cut and end at or after it; at the start of a text there is one empty state."""
@@ -235,15 +237,27 @@ def _chunks(path: str, chars: int):
     return cut
 
 
+def combined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The transfer matrix of two neighbouring stretches: the best sum over all states between them."""
+    return np.stack([(row[:, None] + b).max(0) for row in a])
+
+
 def best_states(matrices: list[np.ndarray]) -> list[int]:
-    """The state at every cut on the best path through a text's transfer matrices."""
-    reached = [np.zeros(1)]
-    for matrix in matrices:
-        reached.append((reached[-1][:, None] + matrix).max(0))
-    path = [int(reached[-1].argmax())]
-    for before, matrix in zip(reached[-2::-1], matrices[::-1], strict=True):
-        path.append(int((before + matrix[:, path[-1]]).argmax()))
-    return path[::-1]
+    """The state at every cut on the best path through a text's transfer matrices.
+
+    Neighbours are combined two by two until one matrix stands for the text.
+    Once the states at the ends of a pair are known, so is the one between.
+    """
+    levels = [matrices]
+    while len(levels[-1]) > 1:
+        below = levels[-1]
+        levels.append([combined(*below[i:i + 2]) if i + 1 < len(below) else below[i] for i in range(0, len(below), 2)])
+    states = [0, int(levels[-1][0][0].argmax())]
+    for below in levels[-2::-1]:
+        pairs = [int((below[i][states[i // 2]] + below[i + 1][:, states[i // 2 + 1]]).argmax()) for i in range(0, len(below) - 1, 2)]
+        spread = [state for two in zip(states, pairs, strict=False) for state in two]
+        states = [*spread, *states[len(pairs):]]
+    return states
 
 
 def _choose(table: pa.Table) -> pa.Table:
@@ -285,8 +299,8 @@ def encode_texts(docs: DataFrame, model: str, chunk_chars: int = CHUNK_CHARS) ->
     """doc_id and ids of every row of ``docs(doc_id, text)``, as the byte-pair model file ``model`` encodes it.
 
     Null and empty texts have no ids; repeated rows are encoded each time.
-    Texts of more than ``chunk_chars`` characters are encoded in chunks, which
-    must be longer than four pieces.
+    Texts from ``chunk_chars`` characters on are encoded in chunks, which must
+    be longer than four pieces; shorter ones go to the library as they are.
     """
     checkpoint_root(docs.sparkSession)
 
@@ -295,7 +309,8 @@ def encode_texts(docs: DataFrame, model: str, chunk_chars: int = CHUNK_CHARS) ->
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(start, _ROWS)
-                ids = [np.array(codec.encode(normalised(t or "")), np.int32) for t in part.column(1).to_pylist()]
+                found = codec.library.encode([t or "" for t in part.column(1).to_pylist()], num_threads=1)
+                ids = [np.array(x, np.int32) for x in found]
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(ends, np.concatenate(ids))],
                                                  ["doc_id", "ids"])
@@ -314,8 +329,7 @@ def with_texts(encoded: DataFrame, model: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(start, _ROWS)
-                texts = [codec.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in part.column(1)]
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string())],
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(codec.decode(part.column(1)), pa.string())],
                                                  ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
