@@ -6,40 +6,33 @@ it and send it to every task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _BLOCK = 1 << 13
-_SCHEMA = "block long, n binary"
 
 
-def _blocks(parts: Iterable[tuple[int, np.ndarray]]) -> pa.RecordBatch:
-    parts = [(k, v.tobytes()) for k, v in parts if v.any()]
-    return pa.RecordBatch.from_arrays(
-        [pa.array([k for k, _ in parts], pa.int64()), pa.array([v for _, v in parts], pa.binary())], ["block", "n"]
-    )
+def blocks(table: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Number and bytes of each block of a table of counts (a multiple of 8192 entries) that isn't empty."""
+    parts = [(k, part.tobytes()) for k, part in enumerate(table.astype(np.int64).reshape(-1, _BLOCK)) if part.any()]
+    return pa.array([k for k, _ in parts], pa.int64()), pa.array([part for _, part in parts], pa.binary())
 
 
-def add_up(rows: DataFrame, size: int, count: Callable[[np.ndarray, Iterable[pa.RecordBatch]], None]) -> np.ndarray:
-    """Sum of the tables that ``count`` fills in each task (``size`` integers, a multiple of 8192)."""
-
-    def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(size, np.int64)
-        count(table, batches)
-        yield _blocks(enumerate(table.reshape(-1, _BLOCK)))
+def add_up(parts: DataFrame, size: int) -> np.ndarray:
+    """Sum of the tables of ``size`` entries whose blocks are the rows of ``parts(block, counts)``."""
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for k, v in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                sums[k] = sums.get(k, 0) + np.frombuffer(v.as_buffer(), np.int64)
-        yield _blocks(sums.items())
+            for k, part in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                sums[k] = sums.get(k, 0) + np.frombuffer(part.as_buffer(), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array([v.tobytes() for v in sums.values()], pa.binary())],
+                                         ["block", "counts"])
 
     table = np.zeros((size // _BLOCK, _BLOCK), np.int64)
-    merged = rows.mapInArrow(fill, _SCHEMA).repartition("block").mapInArrow(merge, _SCHEMA)
-    for row in merged.toLocalIterator():
-        table[row["block"]] = np.frombuffer(row["n"], np.int64)
+    for row in parts.select("block", "counts").repartition("block").mapInArrow(merge, "block long, counts binary").toLocalIterator():
+        table[row["block"]] = np.frombuffer(row["counts"], np.int64)
     return table.ravel()

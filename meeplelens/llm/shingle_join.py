@@ -23,10 +23,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meeplelens.llm.count_tables import add_up
+from meeplelens.llm.count_tables import add_up, blocks
 from meeplelens.llm.text_bytes import mix, pieces, words
 from meeplelens.operators.graph import connected_components
-from meeplelens.session import checkpoint_root
+from meeplelens.session import checkpoint_root, fresh_dir
 
 WORDS = 4
 PERCENT = 85
@@ -68,29 +68,36 @@ def _set_ids(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
 
 
-def document_sets(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, set_id (equal for equal sets) and n_shingles of every row."""
+def _measured(docs: DataFrame, size: int) -> DataFrame:
+    """One look at all texts, stored: rows with each text's set_id (equal for equal sets), n_shingles and bitmap of its
+    shingles, and rows with blocks of a table that counts all shingles by their first bits."""
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(1 << COUNT_BITS, np.int64)
         for batch, data, bounds in pieces(batches):
             shingles, sizes = shingle_sets(data, bounds, size)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_set_ids(shingles, sizes)), pa.array(sizes)],
-                                             ["doc_id", "set_id", "n_shingles"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        measure, "doc_id long, set_id long, n_shingles long"
-    )
-
-
-def _first_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The rarest shingles of each set, of which any two sets that link share one: shingle, set_id, n."""
-
-    def count(table: np.ndarray, batches: Iterable[pa.RecordBatch]) -> None:
-        for _, data, bounds in pieces(batches):
-            shingles, _ = shingle_sets(data, bounds, size)
             table += np.bincount((shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(table))
-
-    counts = add_up(docs.select("text"), 1 << COUNT_BITS, count)
+            n = len(sizes)
+            bits = np.zeros((n, BITMAP_BITS), np.uint8)
+            bits[np.repeat(np.arange(n), sizes), (shingles % np.uint64(BITMAP_BITS)).astype(np.int64)] = 1
+            bitmaps = pa.ListArray.from_arrays((np.arange(n + 1) * (BITMAP_BITS // 64)).astype(np.int32),
+                                               np.packbits(bits, axis=1).view(np.int64).ravel())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_set_ids(shingles, sizes)), pa.array(sizes), bitmaps,
+                                              pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary())], names)
+        block, counts = blocks(table)
+        none = pa.nulls(len(block), pa.int64())
+        yield pa.RecordBatch.from_arrays([none, none, none, pa.nulls(len(block), pa.list_(pa.int64())), block, counts], names)
+
+    names = ["doc_id", "set_id", "n_shingles", "shingles", "block", "counts"]
+    folder = fresh_dir(docs.sparkSession, "shingle_sets")
+    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        measure, "doc_id long, set_id long, n_shingles long, shingles array<long>, block long, counts binary"
+    ).write.option("compression", "zstd").parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
+def _first_shingles(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> DataFrame:
+    """The rarest shingles of each set, of which any two sets that link share one: shingle, set_id, n."""
     common = docs.sparkSession.sparkContext.broadcast(np.minimum(counts, (1 << 32) - 1).astype(np.uint32))
 
     def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,21 +148,15 @@ def _listed(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     return rows.join(ids, F.col(key) == F.col("listed"), "left_semi")
 
 
-def _sets(docs: DataFrame, ids: DataFrame, size: int, exact: bool) -> DataFrame:
-    """set_id and shingles of the documents listed in ``ids``: sorted hashes if ``exact``, else a bitmap of them."""
+def _exact_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """set_id and sorted shingles of the documents listed in ``ids``."""
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, bounds in pieces(batches):
             shingles, sizes = shingle_sets(data, bounds, size)
-            n = len(sizes)
-            if exact:
-                ends, values = np.concatenate([[0], np.cumsum(sizes)]), shingles.view(np.int64)
-            else:
-                bits = np.zeros((n, BITMAP_BITS), np.uint8)
-                bits[np.repeat(np.arange(n), sizes), (shingles % np.uint64(BITMAP_BITS)).astype(np.int64)] = 1
-                ends, values = np.arange(n + 1) * (BITMAP_BITS // 64), np.packbits(bits, axis=1).view(np.int64).ravel()
+            ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(_set_ids(shingles, sizes)), pa.ListArray.from_arrays(ends.astype(np.int32), values)],
+                [pa.array(_set_ids(shingles, sizes)), pa.ListArray.from_arrays(ends, shingles.view(np.int64))],
                 ["set_id", "shingles"])
 
     return _listed(docs.select("doc_id", "text"), "doc_id", ids).select("text").mapInArrow(
@@ -178,7 +179,7 @@ def _linked(pairs: DataFrame, bitmaps: DataFrame, docs: DataFrame, members: Data
     bound = F.floor((F.col("na") + F.col("nb") - differing) / 2)
     likely = pairs.where(100 * bound >= percent * (F.col("na") + F.col("nb") - bound)).select("a", "b").checkpoint()
     needed = _listed(members, "set_id", likely.select("a").union(likely.select("b")))
-    exact = _with_sets(likely, _sets(docs, needed.select("rep"), size, exact=True))
+    exact = _with_sets(likely, _exact_sets(docs, needed.select("rep"), size))
 
     def intersect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,6 +203,11 @@ def _pairs(left: DataFrame, right: DataFrame, keep: Column, percent: int) -> Dat
                       F.col("r.set_id").alias("b"), F.col("r.n").alias("nb")).distinct()
 
 
+def _let_go(spark: SparkSession) -> None:
+    """Free the disk of shuffles whose results are checkpointed: Spark deletes them once their plans are collected."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def near_copies(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Group the rows of ``docs(doc_id, text)`` by chains of similar texts.
 
@@ -212,9 +218,11 @@ def near_copies(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> D
     id gets the component of texts with the same set, if any.
     """
     checkpoint_root(docs.sparkSession)
-    sets = document_sets(docs, size).checkpoint()
+    measured = _measured(docs, size)
+    sets = measured.where("block IS NULL").select("doc_id", "set_id", "n_shingles")
+    counts = add_up(measured.where("block IS NOT NULL"), 1 << COUNT_BITS)
     reps = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("rep"))
-    rows = _first_shingles(docs, size, percent).repartition("shingle").sortWithinPartitions("shingle", "set_id")
+    rows = _first_shingles(docs, counts, size, percent).repartition("shingle").sortWithinPartitions("shingle", "set_id")
     shared = rows.mapInArrow(_shared_only, "shingle long, set_id long, n long").checkpoint()
 
     # Linked sizes are at most one band apart: a set waits in its own band's tile and visits the next.
@@ -234,7 +242,7 @@ def near_copies(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> D
             break
         if bitmaps is None:
             members = tiles.select("set_id").distinct().join(reps, "set_id").checkpoint()
-            bitmaps = _sets(docs, members.select("rep"), size, exact=False).checkpoint()
+            bitmaps = _listed(measured.select("set_id", "shingles"), "set_id", members.select("set_id")).dropDuplicates(["set_id"]).checkpoint()
         in_tile = tiles.groupBy("shingle", "tile").agg(F.count_if("home").alias("homes"), F.count(F.lit(1)).alias("rows"))
         n_pairs, n_rows = in_tile.agg(F.sum(F.col("homes") * F.col("rows")), F.sum("rows")).first()
         last = turn == STAR_PASSES or n_pairs <= PAIRS_PER_ROW * n_rows
@@ -249,6 +257,7 @@ def near_copies(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> D
         links = (new if links is None else links.unionByName(new)).checkpoint()
         ends = links.select(F.col("a").alias("node")).union(links.select("b"))
         groups = connected_components(ends, links).withColumnRenamed("node", "set_id").checkpoint()
+        _let_go(docs.sparkSession)
         if last:
             break
     if groups is None:
