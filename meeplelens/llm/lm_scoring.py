@@ -26,7 +26,8 @@ from meeplelens.session import checkpoint_root, fresh_dir
 
 SMOOTHING = 20.0
 BLOCK_BYTES = 1 << 23
-MIN_SLICES, SLICE_BYTES = 1024, 1 << 21
+MIN_SLICES, SLICE_BYTES = 1024, 1 << 23
+BROADCAST_IDS = 2_000_000
 
 _ONE = np.uint64(1)
 
@@ -110,8 +111,14 @@ def _add_up(table: pa.Table) -> pa.Table:
                     ["block", "slice", "counts", "distinct", "in_target", "in_all"])
 
 
-def losses(word: np.ndarray, before: np.ndarray, pair: np.ndarray, first: np.ndarray, n_words: float, distinct: int) -> np.ndarray:
-    """Loss in nats of each word, given a model's counts of it, its predecessor and their pair."""
+def own_uses(texts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """For each word or pair, how often its text has it."""
+    _, index, uses = np.unique(texts * (keys.max(initial=0) + 1) + keys, return_inverse=True, return_counts=True)
+    return uses[index]
+
+
+def losses(word: np.ndarray, before: np.ndarray, pair: np.ndarray, first: np.ndarray, n_words: np.ndarray, distinct: int) -> np.ndarray:
+    """Loss in nats of each word, given a model's counts of it, its predecessor, their pair and all words."""
     alone = (word + 1) / (n_words + distinct)
     seen = np.where(first, SMOOTHING, before)
     return -np.log((np.minimum(pair, seen) + SMOOTHING * alone) / (seen + SMOOTHING))
@@ -124,11 +131,15 @@ def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
     score, their difference: the lower, the closer to the target.  Texts
     without words, null ones included, score 0.  The background counts are
     scaled to the target's number of words, so that smoothing acts on both
-    alike.  Repeated rows count and score each time.
+    alike.  A text of the target is scored by the other target texts alone, so
+    it scores as if it weren't in the target.  Repeated rows count and score
+    each time.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    chosen = target.select(F.col("doc_id").alias("target_id")).where("target_id IS NOT NULL").distinct()
+    chosen = target.select(F.col("doc_id").alias("target_id")).where("target_id IS NOT NULL").distinct().checkpoint()
+    if chosen.count() <= BROADCAST_IDS:  # then texts stay where they are
+        chosen = F.broadcast(chosen)
     flagged = docs.select(F.col("doc_id").cast("long"), "text").join(chosen, F.col("doc_id") == F.col("target_id"), "left").select(
         "doc_id", "text", F.col("target_id").isNotNull().alias("target"))
     blocks = flagged.mapInArrow(_pack, "block long, size long, docs binary").checkpoint()
@@ -139,6 +150,8 @@ def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
     named.groupBy("slice").applyInArrow(
         _add_up, "block long, slice long, counts binary, distinct long, in_target long, in_all long"
     ).write.option("compression", "zstd").parquet(folder)
+    del named
+    spark.sparkContext._jvm.System.gc()  # lets Spark delete the shuffled names, which are counted now
     counted = spark.read.parquet(folder)
     distinct, in_target, in_all = (x or 0 for x in counted.agg(F.sum("distinct"), F.sum("in_target"), F.sum("in_all")).first())
 
@@ -149,9 +162,14 @@ def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
         word, pair = index[:len(word)], index[len(word):]
         before = np.concatenate([word[:1], word[:-1]])
         n = np.bincount(texts, minlength=rows.num_rows)
-        near, far = (
-            np.bincount(texts, losses(c[word], c[before], c[pair], first, in_target, distinct), rows.num_rows) / np.maximum(n, 1)
-            for c in (counts[:, 0], counts[:, 1] * (in_target / max(1, in_all))))
+        own = rows.column("target").to_numpy()[texts]
+        own_word, own_pair = own * own_uses(texts, word), own * own_uses(texts, pair)
+        own_before = np.concatenate([own_word[:1], own_word[:-1]])
+        total = in_target - own * n[texts]
+        scale, (target_uses, all_uses) = total / max(1, in_all), counts.T
+        near, far = (np.bincount(texts, x, rows.num_rows) / np.maximum(n, 1) for x in (
+            losses(target_uses[word] - own_word, target_uses[before] - own_before, target_uses[pair] - own_pair, first, total, distinct),
+            losses(all_uses[word] * scale, all_uses[before] * scale, all_uses[pair] * scale, first, total, distinct)))
         return pa.table([rows.column("doc_id"), *map(pa.array, (n, near, far, near - far))],
                         ["doc_id", "n_words", "target_loss", "background_loss", "score"])
 

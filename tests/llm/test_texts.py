@@ -139,22 +139,34 @@ def test_language_model_counts_every_word_and_pair_by_itself(spark, monkeypatch)
         for c in counts[i not in chosen:]:
             c.update([*words, *zip([None, *words], words, strict=False)])
     totals = [sum(n for k, n in c.items() if isinstance(k, str)) for c in counts]
-    counts[1] = {k: n * totals[0] / totals[1] for k, n in counts[1].items()}
     distinct = sum(isinstance(k, str) for k in counts[1])
 
-    def loss(c, before, word):
+    def loss(c, total, before, word):
         seen = 20 if before is None else c.get(before, 0)
-        alone = (c.get(word, 0) + 1) / (totals[0] + distinct)
+        alone = (c.get(word, 0) + 1) / (total + distinct)
         return -math.log((min(c.get((before, word), 0), seen) + 20 * alone) / (seen + 20))
 
     target = spark.createDataFrame([(i,) for i in chosen], "doc_id long")
     found = {r["doc_id"]: (r["target_loss"], r["background_loss"]) for r in lm_scoring.score_texts(table(spark, rows), target).collect()}
     for i, text in rows:
         words = text.split()
-        expected = [sum(loss(c, a, b) for a, b in zip([None, *words], words, strict=False)) / len(words) for c in counts]
+        near, total = counts[0], totals[0]
+        if i in chosen:  # scored by the others alone
+            near, total = near - collections.Counter([*words, *zip([None, *words], words, strict=False)]), total - len(words)
+        far = {k: n * total / totals[1] for k, n in counts[1].items()}
+        expected = [sum(loss(c, total, a, b) for a, b in zip([None, *words], words, strict=False)) / len(words) for c in (near, far)]
         assert found[i] == pytest.approx(expected)
 
 
+def test_a_text_scores_alike_in_the_target_and_outside(spark):
+    rows = [(i, prose(i, 80)) for i in range(12)]
+    scores = []
+    for chosen in (range(6), range(1, 6)):
+        target = spark.createDataFrame([(i,) for i in chosen], "doc_id long")
+        scores.append({r["doc_id"]: r["score"] for r in lm_scoring.score_texts(table(spark, rows), target).collect()}[0])
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_pieces_equal_the_library_in_chunks_and_decode(spark, odd_rows):
     import sentencepiece
 
