@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -94,7 +96,8 @@ def random_tokens(tokens: list[bytes], rate: float = FALSE_DISCOVERY_RATE) -> li
     tested = sorted((p * len(t) / MIN_RANDOM, i) for i, (t, p) in enumerate(zip(tokens, chances, strict=True))
                     if p is not None)
     last = max((k for k, (p, _) in enumerate(tested, 1) if p <= rate * k / len(tested)), default=0)
-    return [i in {i for _, i in tested[last:]} for i in range(len(tokens))]
+    passed = {i for _, i in tested[last:]}
+    return [i in passed for i in range(len(tokens))]
 
 
 def text_secrets(text: bytes, hex_runs: list[tuple[int, int]],
@@ -105,7 +108,9 @@ def text_secrets(text: bytes, hex_runs: list[tuple[int, int]],
         found += [(m.start(), 0, m.end()) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
     if b"AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= MIN_ACCESS]
-    new = [(a, b) for a, b in token_runs if not any(x < b and a < y for x, _, y in found)]
+    found.sort()
+    starts, reach = [x for x, _, _ in found], [0, *accumulate((y for _, _, y in found), max)]
+    new = [(a, b) for a, b in token_runs if reach[bisect_left(starts, b)] <= a]  # those that no span touches
     if new:
         found += [(a, 3, b) for (a, b), yes in zip(new, random_tokens([text[a:b] for a, b in new]), strict=True) if yes]
     return sorted(found)
@@ -118,7 +123,8 @@ def _token_bytes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     goes_on = np.append(token, False)[ends] & ~np.isin(ends, bounds)
     padding = (ends - starts <= MAX_PADDING) & ~goes_on
     change = np.zeros(len(data) + 1, np.int8)
-    change[starts[padding]], change[ends[padding]] = 1, -1
+    change[starts[padding]] += 1
+    change[ends[padding]] -= 1  # where the padding of one text meets that of the next, both count
     return token | (np.cumsum(change[:-1], dtype=np.int8) > 0)
 
 
