@@ -21,8 +21,8 @@ NEAR_COPY_WORDS, NEAR_COPY_PERCENT = 5, 80
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the quality classifier accepts; rows without an id stay."""
     labels = spark.read.parquet(os.path.join(sf_dir, "labels.parquet"))
-    poor = quality.score_quality(docs, labels).where("predicted = 0").select(F.col("doc_id").alias("poor_id"))
-    return docs.join(poor, F.col("doc_id") == F.col("poor_id"), "left_anti")
+    poor = quality.score_quality(docs, labels).where("predicted = 0").select("doc_id")
+    return docs.join(poor, "doc_id", "left_anti")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,18 +30,18 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     groups = shingle_join.near_copies(docs, NEAR_COPY_WORDS, NEAR_COPY_PERCENT)
     spread = groups.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
         F.min("component_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
-    dropped = spread.where("first_id < doc_id OR copies > 1").select(F.col("doc_id").alias("dropped_id"), "first_id")
-    repeated = dropped.where("first_id = dropped_id")
-    kept = docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
-    once = docs.join(repeated, F.col("doc_id") == F.col("dropped_id"), "left_semi").dropDuplicates(["doc_id"])
+    dropped = spread.where("first_id < doc_id OR copies > 1").select("doc_id", "first_id")
+    repeated = dropped.where("first_id = doc_id")
+    kept = docs.join(dropped, "doc_id", "left_anti")
+    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.unionByName(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents without passages of the benchmark; rows without an id stay."""
     benchmark = spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet"))
-    leaks = decontamination.find_passages(docs, benchmark).select(F.col("doc_id").alias("leak_id")).distinct()
-    return docs.join(leaks, F.col("doc_id") == F.col("leak_id"), "left_anti")
+    leaks = decontamination.find_passages(docs, benchmark).select("doc_id").distinct()
+    return docs.join(leaks, "doc_id", "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
