@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meeplelens.operators.stats import attach_row
+from meeplelens.session import checkpoint_root
+
+ROWS_PER_TASK = 250_000
 
 
 def standardized(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -47,8 +50,14 @@ def kmeans_fixed_point(df: DataFrame, cols: list[str], k: int = 8, seed: int = 7
     Spark ML's k-means finds the clustering; exact Lloyd steps (centroid =
     mean of its rows, row -> nearest centroid by exact squared distance)
     then run until no assignment changes.  Adds ``cluster``.
+
+    Every task of every step reports to the driver, and there may be hundreds
+    of steps, so rows are first gathered into as few partitions as they fill.
     """
-    feats = VectorAssembler(inputCols=cols, outputCol="_features").transform(df)
+    checkpoint_root(df.sparkSession)
+    rows = df.checkpoint()
+    rows = rows.coalesce(1 + rows.count() // ROWS_PER_TASK)
+    feats = VectorAssembler(inputCols=cols, outputCol="_features").transform(rows)
     model = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, featuresCol="_features", predictionCol="cluster").fit(feats)
     assigned = model.transform(feats).drop("_features").checkpoint()
     for _ in range(max_refine):
