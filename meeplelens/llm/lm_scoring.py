@@ -14,6 +14,7 @@ back the counts of what it named.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meeplelens.llm.text_bytes import mix, pieces, words
-from meeplelens.session import checkpoint_root, fresh_dir
+from meeplelens.session import checkpoint_root, free_shuffles, fresh_dir
 
 SMOOTHING = 20.0
 BLOCK_BYTES = 1 << 23
@@ -65,14 +66,30 @@ def _read(packed: pa.Scalar) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarr
 
 
 def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Stretches of an array as binary values."""
-    offsets = (bounds * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+    """Stretches of an array as binary values: the lowest byte of all values, then the next one, and so on.
+
+    Numbers are small, so most of the higher bytes are zeros, which compress to little.
+    """
+    rows = values.view(np.uint8).reshape(-1, values.itemsize)
+    return pa.array([rows[start:end].T.tobytes() for start, end in pairwise(bounds.tolist())], pa.binary())
+
+
+def _each(column: pa.ChunkedArray, kind: type) -> Iterator[np.ndarray]:
+    """The stretch of numbers in each binary value."""
+    for x in column:
+        yield np.frombuffer(x.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 def _values(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    """All values of a column of binary values, one after another."""
-    return np.frombuffer(b"".join(x.as_buffer() for x in column), kind)
+    """All numbers of a column of binary values, one after another."""
+    return np.concatenate([np.zeros(0, kind), *_each(column, kind)])
+
+
+def _steps(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Ascending keys as distances from the one before, but the first of each stretch as it is."""
+    steps = np.diff(keys, prepend=keys[:1])
+    steps[bounds[:-1]] = keys[bounds[:-1]]
+    return steps
 
 
 def _name(slices: int):
@@ -91,7 +108,7 @@ def _name(slices: int):
                 used = np.flatnonzero(np.diff(bounds))
                 bounds = np.append(bounds[used], len(keys))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(used), pa.array(np.full(len(used), block.as_py())), _binary(keys, bounds),
+                    [pa.array(used), pa.array(np.full(len(used), block.as_py())), _binary(_steps(keys, bounds), bounds),
                      _binary(uses.astype(np.int32).ravel(), 2 * bounds)], ["slice", "block", "keys", "uses"])
 
     return name
@@ -99,7 +116,7 @@ def _name(slices: int):
 
 def _add_up(table: pa.Table) -> pa.Table:
     """Counts over all blocks of the keys that each block named; the first row also has the slice's totals of words."""
-    named = _values(table.column("keys"), np.uint64)
+    named = np.concatenate([np.cumsum(steps) for steps in _each(table.column("keys"), np.uint64)])
     uses = _values(table.column("uses"), np.int32).reshape(-1, 2)
     keys, index = np.unique(named, return_inverse=True)
     counts = np.stack([np.bincount(index, column, len(keys)) for column in uses.T], 1).astype(np.int64)
@@ -151,7 +168,7 @@ def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
         _add_up, "block long, slice long, counts binary, distinct long, in_target long, in_all long"
     ).write.option("compression", "zstd").parquet(folder)
     del named
-    spark.sparkContext._jvm.System.gc()  # lets Spark delete the shuffled names, which are counted now
+    free_shuffles(spark)  # the names are counted now
     counted = spark.read.parquet(folder)
     distinct, in_target, in_all = (x or 0 for x in counted.agg(F.sum("distinct"), F.sum("in_target"), F.sum("in_all")).first())
 

@@ -9,6 +9,8 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from meeplelens.llm import (
@@ -204,3 +206,11 @@ def test_classifiers_with_odd_rows_and_no_labels(spark, odd_rows):
     for found in (quality.score_quality(docs, none), toxicity.score_toxicity(docs, none)):
         rows = found.collect()
         assert len(rows) == len(odd_rows) and all(0 <= r["score"] <= 1 for r in rows)
+
+
+def test_counted_names_take_less_room_than_their_hashes():
+    keys = np.unique(np.random.default_rng(5).integers(0, 1 << 64, 100_000, dtype=np.uint64))
+    bounds = np.array([0, 1, 40_000, len(keys)])
+    stored = pa.chunked_array([lm_scoring._binary(lm_scoring._steps(keys, bounds), bounds)])
+    assert (np.concatenate([np.cumsum(x) for x in lm_scoring._each(stored, np.uint64)]) == keys).all()
+    assert len(pa.compress(b"".join(stored.to_pylist()), "lz4", asbytes=True)) < 0.85 * keys.nbytes
