@@ -32,7 +32,7 @@ from meeplelens.session import checkpoint_root
 SPACE = "▁"
 CHUNK_CHARS = 32_768
 _KEPT = 400_000
-_ROWS = 256
+_ROWS = 64
 
 State = tuple[int, int, str]  # start and end against the cut, and the piece
 
@@ -163,6 +163,12 @@ class PieceModel:
         return [x.as_buffer().to_pybytes().decode(errors="replace").removeprefix(" ") if x.is_valid else None
                 for x in joined(self.spelled, ids)]
 
+    def forget(self) -> None:
+        """Give back the memory of all words and neighbours met so far; a Python process outlives its task."""
+        self.words.clear()
+        self._apart.clear()
+        self._steps.clear()
+
     def states(self, text: str, cut: int) -> list[State]:
         """Pieces that start before a cut and end at or after it; at the start of a text there is one empty state."""
         if cut == 0:
@@ -270,18 +276,26 @@ def _encode_giants(giants: DataFrame, path: str, chars: int) -> DataFrame:
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load(path)
         for batch in batches:
-            found = [model.transfer(r["text"], r["a"], r["b"]) for r in batch.to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([m.shape[1] for m in found], pa.int64()),
-                 pa.array([m.ravel() for m in found], pa.list_(pa.float64()))], ["key", "n", "width", "weights"])
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1)
+                r = row.to_pylist()[0]
+                found = model.transfer(r["text"], r["a"], r["b"])
+                yield pa.RecordBatch.from_arrays(
+                    [row.column(0), row.column(1), pa.array([found.shape[1]], pa.int64()),
+                     pa.array([found.ravel()], pa.list_(pa.float64()))], ["key", "n", "width", "weights"])
+        model.forget()
 
     def trace(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load(path)
         for batch in batches:
-            ids = [model.between(r["text"], r["a"], r["b"], model.states(r["text"], r["a"])[r["first"]],
-                                 model.states(r["text"], r["b"])[r["last"]]) for r in batch.to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(ids, pa.list_(pa.int32()))],
-                                             ["key", "n", "doc_id", "ids"])
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1)
+                r = row.to_pylist()[0]
+                ids = model.between(r["text"], r["a"], r["b"], model.states(r["text"], r["a"])[r["first"]],
+                                    model.states(r["text"], r["b"])[r["last"]])
+                yield pa.RecordBatch.from_arrays([*row.columns[:3], pa.array([ids], pa.list_(pa.int32()))],
+                                                 ["key", "n", "doc_id", "ids"])
+        model.forget()
 
     chunks = giants.mapInArrow(_chunks(path, chars), "key long, n long, doc_id long, a long, b long, text string")
     chunks = chunks.repartition("key", "n").checkpoint()
