@@ -23,3 +23,26 @@ def test_crowds_stay_rows_and_few_sets_become_pairs():
         crowds = [(r["shingle"], r["a"]) for r in found if r["shingle"] is not None]
         assert pairs == sorted(p for ids in groups.values() if len(ids) <= 16 for p in itertools.combinations(ids, 2))
         assert crowds == [(k, i) for k, ids in groups.items() if len(ids) > 16 for i in ids]
+
+
+def test_large_groups_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "PAIRS_PER_ROW", 1)
+    rng = random.Random(2)
+    rows = []
+    for group, changes in enumerate((1, 2, 3)):
+        base = [f"w{group}x{k}" for k in range(200)]
+        for _ in range(60):
+            words = list(base)
+            for k in rng.sample(range(200), changes):
+                words[k] = f"new{rng.random()}"
+            rows.append((len(rows), " ".join(words)))
+    sets = [set(zip(*(t.split()[k:] for k in range(4)), strict=False)) for _, t in rows]
+    first = list(range(len(rows)))
+    for a, b in itertools.combinations(range(len(rows)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and first[a] != first[b]:
+            low, high = sorted((first[a], first[b]))
+            first = [low if x == high else x for x in first]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in shingle_join.near_copies(docs).collect()}
+    assert found == dict(enumerate(first))
+    assert 3 < len(set(first)) < len(rows)
