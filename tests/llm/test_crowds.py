@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -46,3 +47,20 @@ def test_large_groups_match_brute_force(spark, monkeypatch):
     found = {r["doc_id"]: r["component_id"] for r in shingle_join.near_copies(docs).collect()}
     assert found == dict(enumerate(first))
     assert 3 < len(set(first)) < len(rows)
+
+
+def test_estimated_sizes_stay_small_over_many_passes(spark, monkeypatch, capsys):
+    monkeypatch.setattr(shingle_join, "PAIRS_PER_ROW", 0)
+    rng = random.Random(2)
+    rows = []
+    for group in range(6):
+        base = [f"w{group}x{k}" for k in range(200)]
+        for _ in range(60):
+            words = list(base)
+            for k in rng.sample(range(200), 1 + group // 2):
+                words[k] = f"new{rng.random()}"
+            rows.append((len(rows), " ".join(words)))
+    shingle_join.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).explain("cost")
+    plan = capsys.readouterr().out
+    assert "sizeInBytes" in plan
+    assert max(map(int, re.findall(r"sizeInBytes=\S+E\+(\d+)", plan)), default=0) < 100
