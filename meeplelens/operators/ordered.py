@@ -39,6 +39,17 @@ def range_layout(df: DataFrame, sort_cols: list[Column], partitions: int | None
     return laid.checkpoint(eager=True)
 
 
+def _join_carry(rows: DataFrame, carried: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``_carry``, the value that a key takes over from other partitions, to the key's rows.
+
+    In a range layout only a partition's first key can go on from an earlier
+    partition, and only its last key into a later one.  So at most one row for
+    each partition carries something, however many rows and keys there are, and
+    the rows stay where they are.
+    """
+    return _join_on_partition_keys(rows, F.broadcast(carried.where(F.col("_carry").isNotNull())), keys)
+
+
 def _join_on_partition_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Left join on the partition id and ``keys``, treating null keys as equal."""
     renamed = right.select(
@@ -88,7 +99,7 @@ def previous_on_layout(laid: DataFrame, keys: list[str], order: list[str], value
     )
     carry_w = Window.partitionBy(*keys).orderBy(PID)
     boundary = last.select(PID, *keys, F.lag("_last").over(carry_w).alias("_carry"))
-    out = _join_on_partition_keys(out, boundary, keys)
+    out = _join_carry(out, boundary, keys)
     for v in values:
         out = out.withColumn(
             prefix + v,
@@ -108,14 +119,13 @@ def next_on_layout(laid: DataFrame, keys: list[str], order: list[str], values: l
     out = laid
     for v in values:
         out = out.withColumn(prefix + v, F.lead(v).over(local_w))
-    last_w = Window.partitionBy(PID, *keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
-    out = out.withColumn("_last_in_part", F.row_number().over(last_w) == 1)
+    out = out.withColumn("_last_in_part", F.lead(F.lit(True)).over(local_w).isNull())
     first = laid.groupBy(PID, *keys).agg(
         F.min(F.struct(*_order_struct_fields(order), *[F.col(v).alias(v) for v in values])).alias("_first")
     )
     carry_w = Window.partitionBy(*keys).orderBy(PID)
     boundary = first.select(PID, *keys, F.lead("_first").over(carry_w).alias("_carry"))
-    out = _join_on_partition_keys(out, boundary, keys)
+    out = _join_carry(out, boundary, keys)
     for v in values:
         out = out.withColumn(
             prefix + v,
@@ -175,21 +185,13 @@ def last_seen_on_layout(laid: DataFrame, keys: list[str], order: list[str], valu
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     local = laid.withColumn(out, F.last(value, ignorenulls=True).over(local_w))
-    summary = laid.where(F.col(value).isNotNull()).groupBy(PID, *keys).agg(
-        F.max(F.struct(*_order_struct_fields(order), F.col(value).alias("v"))).alias("_lastv")
-    )
     # Every partition holding the key needs the carry, also those without a value.
-    present = laid.select(PID, *keys).distinct()
-    fill_w = Window.partitionBy(*keys).orderBy(PID).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    all_summ = summary.select(PID, *keys, F.col("_lastv.v").alias("_own"))
-    spans = (
-        _join_on_partition_keys(present, all_summ, keys)
-        .withColumn("_upto", F.last("_own", ignorenulls=True).over(fill_w))
-        .withColumn("_carry", F.lag("_upto").over(Window.partitionBy(*keys).orderBy(PID)))
-        .select(PID, *keys, "_carry")
-    )
+    seen = F.when(F.col(value).isNotNull(), F.struct(*_order_struct_fields(order), F.col(value).alias("v")))
+    summary = laid.groupBy(PID, *keys).agg(F.max(seen).alias("_lastv"))
+    before_w = Window.partitionBy(*keys).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
+    spans = summary.select(PID, *keys, F.last("_lastv.v", ignorenulls=True).over(before_w).alias("_carry"))
     return (
-        _join_on_partition_keys(local, spans, keys)
+        _join_carry(local, spans, keys)
         .withColumn(out, F.coalesce(F.col(out), F.col("_carry")))
         .drop("_carry")
     )

@@ -8,7 +8,7 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
-from meeplelens.operators.ordered import with_last_seen, with_positions, with_previous
+from meeplelens.operators.ordered import layout, next_on_layout, with_last_seen, with_positions, with_previous
 from meeplelens.operators.ranking import top_k_per_group
 from meeplelens.operators.stats import exact_quantiles, spearman
 from meeplelens.sources import records as rec
@@ -152,8 +152,6 @@ def test_stored_catalog_merge_touches_only_its_buckets(spark, tiny_dir, scratch_
 
 
 def test_next_on_layout_matches_pandas(spark):
-    from meeplelens.operators.ordered import layout, next_on_layout
-
     rows = _rows(11)
     df = spark.createDataFrame(rows, "k string, t long, id long, v long")
     got = next_on_layout(layout(df, ["k"], ["t", "id"], partitions=13), ["k"], ["t", "id"], ["v", "id"])
@@ -164,3 +162,31 @@ def test_next_on_layout_matches_pandas(spark):
     for r in pdf.itertuples():
         want = (None if pd.isna(r.nv) else int(r.nv), None if pd.isna(r.ni) else int(r.ni))
         assert got[r.id] == want
+
+
+def test_order_steps_leave_large_tables_in_place(spark):
+    df = spark.createDataFrame(_rows(12), "k string, t long, id long, v long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table were small
+    try:
+        for got in (with_previous(df, ["k"], ["t", "id"], ["v"]), with_last_seen(df, ["k"], ["t", "id"], "v", "last_v"),
+                    next_on_layout(layout(df, ["k"], ["t", "id"]), ["k"], ["t", "id"], ["v"])):
+            plan = got._jdf.queryExecution().executedPlan().toString()
+            assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_order_steps_with_null_keys_null_times_and_long_gaps(spark):
+    # Both keys span several partitions; the values of the null key are partitions apart.
+    rows = [(None if i % 2 else "a", None if i < 4 else i // 3, i, i if i % 150 == 1 or i % 2 == 0 else None) for i in range(600)]
+    df = spark.createDataFrame(rows, "k string, t long, id long, v long")
+    order = ["t", "id"]
+    prev = {r.id: r.prev_id for r in with_previous(df, ["k"], order, ["id"], partitions=12).collect()}
+    after = {r.id: r.next_id for r in next_on_layout(layout(df, ["k"], order, partitions=12), ["k"], order, ["id"]).collect()}
+    last = {r.id: r.last_v for r in with_last_seen(df, ["k"], order, "v", "last_v", partitions=12).collect()}
+    assert prev == {i: i - 2 if i > 1 else None for i in range(600)}
+    assert after == {i: i + 2 if i < 598 else None for i in range(600)}
+    assert last == {i: i if i % 2 == 0 else (i - 1) // 150 * 150 + 1 for i in range(600)}
+    empty = with_last_seen(with_previous(df.limit(0), ["k"], order, ["v"]), ["k"], order, "v", "last_v")
+    assert empty.collect() == []
