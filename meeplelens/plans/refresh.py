catalog_refresh_run checks each response once and reads the wanted pages once

Symptom: Every step read the list of wanted pages again, twice, and parsed the body of each response several times.
Evidence: On 615 landed pages, 14024 rows were read and 36.8 CPU seconds used. Writing the games took 47 s of the 92 s of task time: its filter on well-formed bodies parsed a body anew for each rule.
Fix: The wanted pages are read once for each run and the open requests worked out once for each step. The outcome of the body check is stored, and the ledger and the games both use it.
Effect: at 1 GB of input CPU 1128 -> 766 s, shuffle 2.08 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 5.90 GB, longest task 42 -> 15 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 4992 -> 3519 s, shuffle 12.50 -> 12.45 GB, spill 0.00 -> 0.00 GB, read 51.90 -> 51.51 GB, longest task 73 -> 29 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 1 GB of input CPU 983 -> 728 s, shuffle 2.08 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 5.90 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -1,9 +1,9 @@
 """A complete refresh of the ranking: request pages, ask again for bad ones, land, parse and report gaps.
 
 The run goes in steps of a bounded number of pages.  A step stores its
-requests, lands every response, stores the games of good pages and, last, notes
-the outcome in a ledger.  A run that stops goes on from there: what has landed
-is not requested again.
+requests, lands every response, checks it, stores the games of good pages and,
+last, notes the outcome in a ledger.  A run that stops goes on from there: what
+has landed is not requested again.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meeplelens.batches import BatchTable
 from meeplelens.functions.pages import with_body_reason
-from meeplelens.session import step_done
+from meeplelens.session import checkpoint_root, step_done
 from meeplelens.sinks import write_table
 from meeplelens.sources.pages import scan_games
 
@@ -63,34 +63,40 @@ def refresh_catalog(wanted: DataFrame, fetch: Fetch, folder: str, max_attempts:
     """Bring all pages of ``wanted(crawl_id, skip)`` below ``folder`` and return the outcome of each.
 
     ``pages`` holds every response in the form of the landed pages table,
-    failed ones included; ``games`` the parsed games of well-formed pages;
-    ``incomplete`` the pages that have none.  Run it again with the same
-    folder to resume, or to add pages.
+    failed ones included; ``checks`` whether each is well formed; ``games``
+    the parsed games of well-formed pages; ``incomplete`` the pages that have
+    none.  Run it again with the same folder to resume, or to add pages.
 
     Columns: crawl_id, skip, attempts, complete, last_status and n_games (null
     if not complete).
     """
     spark = wanted.sparkSession
+    checkpoint_root(spark)
+    wanted = wanted.select("crawl_id", "skip").distinct().checkpoint()
     ledger = BatchTable(spark, os.path.join(folder, "ledger"))
     parts = ledger.parts()
     step = parts[-1][1] + 1 if parts else 0
     while True:
         so_far = ledger.read(schema=LEDGER)
-        missing = open_requests(wanted, so_far, max_attempts)
         listed = os.path.join(folder, "requests", f"step={step}")
-        if not step_done(spark, listed) and missing.isEmpty():
-            break
+        if not step_done(spark, listed):
+            missing = open_requests(wanted, so_far, max_attempts).checkpoint()
+            if missing.isEmpty():
+                break
         requests = _stored(spark, listed, lambda: missing.orderBy("attempt", "crawl_id", "skip").limit(pages_a_step))
         landed = _stored(spark, os.path.join(folder, "pages", f"step={step}"), lambda: fetch(requests).join(
             requests, ["crawl_id", "skip"]).select(
                 F.xxhash64("crawl_id", "skip", "attempt").alias("page_id"), "crawl_id", "skip", "url", "http_status",
                 "fetched_at", F.current_timestamp().alias("landed_at"), "body"))
-        checked = with_body_reason(landed, games_count="n_games")
+        checks = _stored(spark, os.path.join(folder, "checks", f"step={step}"), lambda: with_body_reason(
+            landed, games_count="n_games").select(
+                "page_id", "crawl_id", "skip", "http_status", F.col("reason").isNull().alias("complete"),
+                F.col("n_games").cast("long").alias("n_games"), F.lit(True).alias("answered")))
+        # At most ``pages_a_step`` ids, so the bodies stay where they are.
+        good = F.broadcast(checks.where("complete").select("page_id"))
         _stored(spark, os.path.join(folder, "games", f"step={step}"), lambda: scan_games(
-            checked.where(F.col("reason").isNull()), extra=("crawl_id", "page_id", "game_id")))
-        answers = checked.select("crawl_id", "skip", "http_status", F.col("reason").isNull().alias("complete"),
-                                 F.col("n_games").cast("long").alias("n_games"), F.lit(True).alias("answered"))
-        ledger.write(requests.join(answers, ["crawl_id", "skip"], "left").select(
+            landed.join(good, "page_id", "left_semi"), extra=("crawl_id", "page_id", "game_id")))
+        ledger.write(requests.join(checks, ["crawl_id", "skip"], "left").select(
             "crawl_id", "skip", "attempt", F.coalesce("answered", F.lit(False)).alias("answered"), "http_status",
             F.coalesce("complete", F.lit(False)).alias("complete"), "n_games"), step)
         step += 1

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meeplelens.plans import refresh
 from meeplelens.sources.fetch import page_service
+from meeplelens.sources.pages import scan_games
 
 GOOD = '{"games": [{"id": "g%d"}, {"id": "h%d"}]}'
 ANSWERS = {0: [GOOD % (0, 0)], 100: ["<html>busy</html>", None, GOOD % (1, 1)], 200: ['{"games": ['] * 2,
@@ -72,3 +73,24 @@ def test_live_pages_and_unreachable_ones(spark, scratch_dir):
     wanted = spark.createDataFrame([(1, 0), (1, 100)], "crawl_id long, skip long")
     found = refresh.refresh_catalog(wanted, page_service(f"file://{served}/%d.json", 2), os.path.join(scratch_dir, "run"), max_attempts=2)
     assert outcome(found) == {0: (1, True, 200, 2), 100: (2, False, 0, None)}
+
+
+def test_wanted_pages_are_read_once_and_bodies_checked_once(spark, scratch_dir, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        reads.add(1)
+        return row
+
+    plans = []
+
+    def scan(pages, extra):
+        plans.append(pages._jdf.queryExecution().optimizedPlan().toString())
+        return scan_games(pages, extra)
+
+    monkeypatch.setattr(refresh, "scan_games", scan)
+    listed = spark.sparkContext.parallelize([(7, s) for s in [*ANSWERS, 0]], 2).map(count)
+    wanted = spark.createDataFrame(listed, "crawl_id long, skip long")
+    assert outcome(refresh.refresh_catalog(wanted, Service(spark), scratch_dir)) == WANT
+    assert reads.value == len(ANSWERS) + 1
+    assert plans and not any("parse" in plan.lower() for plan in plans)
