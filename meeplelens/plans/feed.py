@@ -77,7 +77,7 @@ class FeedTables:
         if not self.failing.has(number):
             self.failing.write(rec.failing_records(new), number)
         if not self.catalogs.has(number):
-            self.catalogs.write(rec.current_catalog(new), number)
+            self.catalogs.write(rec.current_catalog(new, once=True), number)
         prices = os.path.join(self.root, "prices")
         intervals = BatchTable(self.spark, prices, None)
         if not intervals.has(number):

@@ -190,3 +190,11 @@ def test_order_steps_with_null_keys_null_times_and_long_gaps(spark):
     assert last == {i: i if i % 2 == 0 else (i - 1) // 150 * 150 + 1 for i in range(600)}
     empty = with_last_seen(with_previous(df.limit(0), ["k"], order, ["v"]), ["k"], order, "v", "last_v")
     assert empty.collect() == []
+
+
+def test_landed_records_are_counted_in_one_shuffle(spark, tiny_dir):
+    records = game_records(spark, tiny_dir)
+    landed = rec.landed_records(records.union(records.limit(50))).checkpoint()
+    got = rec.current_catalog(landed, once=True)
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(got.collect(), key=str) == sorted(rec.current_catalog(records).collect(), key=str)
